@@ -61,18 +61,18 @@ def _read_target(spark: SparkSession, path: str) -> DataFrame:
 
 
 def load_batch(spark: SparkSession, rows: DataFrame, target_path: str, key_cols: Sequence[str],
-               pickup: str, staging_path: str | None = None) -> int:
+               pickup: str, staging_path: str | None = None) -> None:
     """Stage one batch, fingerprint it and insert its unseen rows into the target.
 
-    Returns the number of inserted rows.  The staging copy (when a path is
-    given) is overwritten on every load, like a truncated staging table.
+    The staging copy (when a path is given) is overwritten on every load,
+    like a truncated staging table.
     """
     if staging_path:
         rows.write.mode("overwrite").parquet(staging_path)
         rows = spark.read.parquet(staging_path)
     prepared = _prepare(rows, key_cols, pickup)
     ensure_table(spark, target_path, prepared.schema, [PARTITION])
-    return merge_insert_only(spark, target_path, prepared, KEY, PARTITION)
+    merge_insert_only(spark, target_path, prepared, KEY, PARTITION)
 
 
 def monthly_trip_load(spark: SparkSession, data_dir: str, service: str = "green", month: str = "2019-10",
@@ -96,7 +96,7 @@ def monthly_trip_load(spark: SparkSession, data_dir: str, service: str = "green"
 
 
 def backfill(spark: SparkSession, rows: DataFrame, target_path: str, key_cols: Sequence[str],
-             pickup: str) -> int:
+             pickup: str) -> None:
     """Load many monthly files in one scan, as if loaded month by month in order.
 
     A row enters when no earlier file (by file name, i.e. month) holds its
@@ -106,7 +106,7 @@ def backfill(spark: SparkSession, rows: DataFrame, target_path: str, key_cols: S
     prepared = _prepare(rows, key_cols, pickup)
     kept = earliest_file_rows(prepared, KEY, FILE)
     ensure_table(spark, target_path, prepared.schema, [PARTITION])
-    return merge_insert_only(spark, target_path, kept, KEY, PARTITION)
+    merge_insert_only(spark, target_path, kept, KEY, PARTITION)
 
 
 def _backfill_targets(spark: SparkSession, data_dir: str, services: Sequence[str], start: str | None,

@@ -420,3 +420,23 @@ j AS (SELECT coalesce(g.hour, y.hour) AS hour, coalesce(g.zone, y.zone) AS zone,
 SELECT j.*, z.Zone AS zone_name, z.Borough AS borough, z.service_zone
 FROM j LEFT JOIN taxi_zones z ON j.zone = z.LocationID
 """
+
+
+def trip_freshness_check(spark: SparkSession, data_dir: str, as_of: str | None = None,
+                         warn_after_hours: float = 6.0, error_after_hours: float = 24.0) -> DataFrame:
+    """Age of the newest load of each trip table: ``pass``, ``warn`` or ``error``.
+
+    A table's newest load is the latest modification time of its landed
+    files, read from file metadata (no data columns are scanned).  ``as_of``
+    defaults to now.
+    """
+    from cabmeter.operators.quality import check_freshness
+
+    out = None
+    for table in ("green_trips", "yellow_trips"):
+        loaded = _t(spark, data_dir, table).select(F.col("_metadata.file_modification_time").alias("loaded_at"))
+        now = F.current_timestamp() if as_of is None else F.lit(as_of).cast("timestamp")
+        one = check_freshness(loaded, "loaded_at", now, warn_after_hours, error_after_hours)
+        one = one.select(F.lit(table).alias("table_name"), "newest_load", "age_hours", "status")
+        out = one if out is None else out.unionByName(one)
+    return out

@@ -11,7 +11,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -43,18 +43,25 @@ def ensure_table(spark: SparkSession, path: str, schema: T.StructType,
 def earliest_file_rows(rows: DataFrame, key: str = KEY, file_col: str = FILE) -> DataFrame:
     """Keep, for each key, every row from the earliest file that holds it.
 
-    The earliest file per key is a grouped minimum (reduced map-side), and
-    rows are kept by a semi-join on (key, file); a key with very many copies
-    is a skewed join partition, which adaptive execution splits.
+    Files are numbered in name order (one small row per file, broadcast), the
+    earliest file number per key is a grouped minimum reduced map-side, and
+    rows are kept by a semi-join on (key, file number); a key with very many
+    copies is a skewed join partition, which adaptive execution splits.
     """
-    first = rows.groupBy(key).agg(F.min(file_col).alias("_first_file"))
-    return rows.join(first, (rows[key] == first[key]) & (rows[file_col] == first["_first_file"]),
-                     "left_semi")
+    from cabmeter.operators.transforms import small_side
+
+    files = rows.select(file_col).distinct()
+    order = files.withColumn("_file_order", F.dense_rank().over(Window.orderBy(file_col)))
+    numbered = rows.join(small_side(order, 100_000), file_col)
+    first = numbered.groupBy(key).agg(F.min("_file_order").alias("_first"))
+    kept = numbered.join(first, (numbered[key] == first[key]) & (numbered["_file_order"] == first["_first"]),
+                         "left_semi")
+    return kept.select(*rows.columns)
 
 
 def merge_insert_only(spark: SparkSession, target_path: str, batch: DataFrame, key: str = KEY,
-                      prune_col: str | None = None) -> int:
-    """Append the batch rows whose key is absent from the target; return how many.
+                      prune_col: str | None = None) -> None:
+    """Append the batch rows whose key is absent from the target.
 
     Copies inside the batch all go in.  With ``prune_col`` (a partition
     column derived from the key's own values, e.g. the pickup month), only
@@ -68,13 +75,12 @@ def merge_insert_only(spark: SparkSession, target_path: str, batch: DataFrame, k
             values = [r[0] for r in batch.select(prune_col).distinct().collect()]
             target = target.where(F.col(prune_col).isin(values))
         seen = target.select(key)
-        inserted = Observation("inserted")
-        new = batch.join(seen, key, "left_anti").observe(inserted, F.count(F.lit(1)).alias("rows"))
-        writer = new.write.mode("append")
+        new = batch.join(seen, key, "left_anti")
         if prune_col is not None:
-            writer = writer.partitionBy(prune_col)
+            writer = new.hint("rebalance", prune_col).write.mode("append").partitionBy(prune_col)
+        else:
+            writer = new.write.mode("append")
         writer.parquet(target_path)
-        return int(inserted.get["rows"])
     finally:
         batch.unpersist()
 
