@@ -172,3 +172,13 @@ def dispatch_base_label(base: str | Column) -> Column:
     n = F.when(rest.rlike("^[0-9]+$"), rest.try_cast("long"))
     tag = F.when(n % 7 == 0, F.lit("s/")).otherwise(F.lit("e/"))
     return F.when(n.isNotNull(), F.concat(tag, F.format_string("%03x", n)))
+
+
+def cast_columns(df: DataFrame, types: dict[str, str | T.DataType]) -> DataFrame:
+    """Strict casts: a value that does not convert fails the query (ANSI mode)."""
+    return df.withColumns({c: F.col(c).cast(t) for c, t in types.items()})
+
+
+def safe_cast_columns(df: DataFrame, types: dict[str, str | T.DataType]) -> DataFrame:
+    """Casts that give NULL for values that do not convert."""
+    return df.withColumns({c: F.col(c).try_cast(t) for c, t in types.items()})

@@ -188,11 +188,10 @@ def full_model_build(spark: SparkSession, data_dir: str, fail_on_error: bool = F
 
     run = ModelRun(spark, data_dir)
     staged = {"stg_green_tripdata": run.stg_green_tripdata(),
-              "stg_yellow_tripdata": run.stg_yellow_tripdata(),
-              "stg_fhv": run.stg_fhv()}
-    tests = materialize(quality.staging_test_report(
-        {k: staged[k] for k in ("stg_green_tripdata", "stg_yellow_tripdata")}, run.raw("taxi_zones")),
-        f"{run.folder}/_data_tests")
+              "stg_yellow_tripdata": run.stg_yellow_tripdata()}
+    # One pass per staged trip model gives both its row count and its tests.
+    profiles = materialize(quality.staging_profiles(staged, run.raw("taxi_zones")), f"{run.folder}/_profiles")
+    tests = materialize(quality.report_from_profiles(profiles), f"{run.folder}/_data_tests")
     built = {
         "dim_zones": run.dim_zones(),
         "fact_trips": run.fact_trips(),
@@ -202,12 +201,14 @@ def full_model_build(spark: SparkSession, data_dir: str, fail_on_error: bool = F
         "fct_taxi_trips_monthly_fare_p95": run.fct_taxi_trips_monthly_fare_p95(),
         "fct_fhv_monthly_zone_traveltime_p90": run.fct_fhv_monthly_zone_traveltime_p90(),
     }
-    models = {**staged, **built}
-    counts = None
-    for name in MODEL_ORDER:
-        one = models[name].agg(F.count(F.lit(1)).alias("rows")).select(F.lit(name).alias("model"), "rows")
-        counts = one if counts is None else counts.unionByName(one)
-    counts = materialize(counts, f"{run.folder}/_model_rows")
+    counts = profiles.select("model", "rows")
+    counts = counts.unionByName(run.stg_fhv().agg(F.count(F.lit(1)).alias("rows"))
+                                .select(F.lit("stg_fhv").alias("model"), "rows"))
+    for name, table in built.items():
+        counts = counts.unionByName(table.agg(F.count(F.lit(1)).alias("rows"))
+                                    .select(F.lit(name).alias("model"), "rows"))
+    order = F.array_position(F.array(*[F.lit(m) for m in MODEL_ORDER]), F.col("model"))
+    counts = materialize(counts, f"{run.folder}/_model_rows").orderBy(order)
     errors = tests.where(F.col("status") == "error").select("model", "test_name").collect()
     if errors:
         logging.getLogger(__name__).error("data tests failed at error severity: %s", errors)

@@ -88,3 +88,32 @@ def merge_insert_only(spark: SparkSession, target_path: str, batch: DataFrame, k
 def month_of(ts: str) -> F.Column:
     """Pickup month text (``yyyy-MM``) used to partition load targets."""
     return F.date_format(F.col(ts), "yyyy-MM")
+
+
+def replace_table(df: DataFrame, path: str) -> DataFrame:
+    """Create or replace a Parquet table from a query; return the stored table."""
+    df.write.mode("overwrite").parquet(path)
+    return df.sparkSession.read.parquet(path)
+
+
+def materialize_as(df: DataFrame, name: str, kind: str, folder: str | None = None,
+                   key: str = KEY) -> DataFrame:
+    """Store a model as a ``view``, ``table``, ``ephemeral`` (inlined) or ``incremental`` table.
+
+    Tables live in ``folder/name``; an incremental table appends only rows
+    whose ``key`` it does not hold yet.
+    """
+    spark = df.sparkSession
+    if kind == "view":
+        df.createOrReplaceTempView(name)
+        return spark.table(name)
+    if kind == "ephemeral":
+        return df
+    path = f"{folder}/{name}"
+    if kind == "table":
+        return replace_table(df, path)
+    if kind == "incremental":
+        ensure_table(spark, path, df.schema)
+        merge_insert_only(spark, path, df, key)
+        return spark.read.parquet(path)
+    raise ValueError(f"unknown materialization {kind!r}")

@@ -64,25 +64,60 @@ STAGING_TESTS = ("unique_tripid", "not_null_tripid", "relationships_pickup_locat
                  "relationships_dropoff_locationid", "accepted_values_payment_type")
 
 
-def _staging_failures(model: str, df: DataFrame, zone_ids: DataFrame) -> DataFrame:
+def staging_profile(model: str, df: DataFrame, zone_ids: DataFrame) -> DataFrame:
+    """Row count and the failures of the five staging tests, in one pass.
+
+    Rows are first counted per trip id (one shuffle of small partial
+    counts); the zone foreign keys are checked against the broadcast zone
+    ids on the way.  One row per model.
+    """
     pu = zone_ids.select(F.col("_zone_id").alias("_pu_id"), F.lit(True).alias("_pu_ok"))
     do = zone_ids.select(F.col("_zone_id").alias("_do_id"), F.lit(True).alias("_do_ok"))
     flagged = (df.select("tripid", "pickup_locationid", "dropoff_locationid", "payment_type")
                  .join(pu, F.col("pickup_locationid") == F.col("_pu_id"), "left")
                  .join(do, F.col("dropoff_locationid") == F.col("_do_id"), "left"))
-    counts = flagged.agg(
-        F.count_if(F.col("tripid").isNull()).alias("not_null_tripid"),
-        F.count_if(F.col("pickup_locationid").isNotNull() & F.col("_pu_ok").isNull())
-         .alias("relationships_pickup_locationid"),
-        F.count_if(F.col("dropoff_locationid").isNotNull() & F.col("_do_ok").isNull())
-         .alias("relationships_dropoff_locationid"),
+    per_id = flagged.groupBy("tripid").agg(
+        F.count(F.lit(1)).alias("n"),
+        F.count_if(F.col("pickup_locationid").isNotNull() & F.col("_pu_ok").isNull()).alias("pu_bad"),
+        F.count_if(F.col("dropoff_locationid").isNotNull() & F.col("_do_ok").isNull()).alias("do_bad"),
         F.count_if(F.col("payment_type").isNotNull()
-                   & ~F.col("payment_type").isin(list(ACCEPTED_PAYMENT_TYPES)))
-         .alias("accepted_values_payment_type"),
-    )
-    dupes = check_unique(df, "tripid").agg(F.count(F.lit(1)).alias("unique_tripid"))
-    wide = counts.crossJoin(dupes).withColumn("model", F.lit(model))
-    return wide.unpivot("model", list(STAGING_TESTS), "test_name", "failures")
+                   & ~F.col("payment_type").isin(list(ACCEPTED_PAYMENT_TYPES))).alias("pay_bad"))
+    return per_id.agg(
+        F.sum("n").cast("long").alias("rows"),
+        F.count_if(F.col("tripid").isNotNull() & (F.col("n") > 1)).cast("long").alias("unique_tripid"),
+        F.coalesce(F.sum(F.when(F.col("tripid").isNull(), F.col("n"))), F.lit(0)).cast("long")
+         .alias("not_null_tripid"),
+        F.coalesce(F.sum("pu_bad"), F.lit(0)).cast("long").alias("relationships_pickup_locationid"),
+        F.coalesce(F.sum("do_bad"), F.lit(0)).cast("long").alias("relationships_dropoff_locationid"),
+        F.coalesce(F.sum("pay_bad"), F.lit(0)).cast("long").alias("accepted_values_payment_type"),
+    ).withColumn("model", F.lit(model))
+
+
+def zone_ids_of(zones: DataFrame) -> DataFrame:
+    return small_side(zones.select(F.col("LocationID").cast("int").alias("_zone_id")).distinct())
+
+
+def staging_profiles(models: dict[str, DataFrame], zones: DataFrame) -> DataFrame:
+    """``staging_profile`` of every staged model, one row each."""
+    zone_ids = zone_ids_of(zones)
+    out = None
+    for model, df in models.items():
+        one = staging_profile(model, df, zone_ids)
+        out = one if out is None else out.unionByName(one)
+    return out
+
+
+def report_from_profiles(profiles: DataFrame,
+                         error_tests: Sequence[tuple[str, str]] = (
+                             ("stg_green_tripdata", "relationships_dropoff_locationid"),)) -> DataFrame:
+    """One row per (model, test) with failures and pass/warn/error status."""
+    report = profiles.unpivot("model", list(STAGING_TESTS), "test_name", "failures")
+    severity = F.lit("warn")
+    for model, test in error_tests:
+        severity = F.when((F.col("model") == model) & (F.col("test_name") == test),
+                          F.lit("error")).otherwise(severity)
+    return report.select("model", "test_name", F.col("failures").cast("long").alias("failures"),
+                         status_of(F.col("failures"), severity).alias("status"))
 
 
 def staging_test_report(models: dict[str, DataFrame], zones: DataFrame,
@@ -92,20 +127,10 @@ def staging_test_report(models: dict[str, DataFrame], zones: DataFrame,
 
     Tests: unique and non-NULL trip id, both zone foreign keys, and accepted
     payment types.  Status is ``pass`` without failures, otherwise ``error``
-    for the tests listed in ``error_tests`` and ``warn`` for the rest.  The
-    four row-level tests share one pass over each model.
+    for the tests listed in ``error_tests`` and ``warn`` for the rest.  All
+    five tests of a model share one pass over it.
     """
-    zone_ids = small_side(zones.select(F.col("LocationID").cast("int").alias("_zone_id")).distinct())
-    report = None
-    for model, df in models.items():
-        one = _staging_failures(model, df, zone_ids)
-        report = one if report is None else report.unionByName(one)
-    severity = F.lit("warn")
-    for model, test in error_tests:
-        severity = F.when((F.col("model") == model) & (F.col("test_name") == test),
-                          F.lit("error")).otherwise(severity)
-    return report.select("model", "test_name", F.col("failures").cast("long").alias("failures"),
-                         status_of(F.col("failures"), severity).alias("status"))
+    return report_from_profiles(staging_profiles(models, zones), error_tests)
 
 
 def staging_failing_records(df: DataFrame, zones: DataFrame) -> dict[str, DataFrame]:
@@ -120,3 +145,14 @@ def staging_failing_records(df: DataFrame, zones: DataFrame) -> dict[str, DataFr
         "accepted_values_payment_type":
             check_accepted_values(df, "payment_type", ACCEPTED_PAYMENT_TYPES),
     }
+
+
+def check_row_counts(counts: DataFrame, expected: dict[str, int], name_col: str = "name",
+                     rows_col: str = "rows") -> DataFrame:
+    """Loaded counts against expected counts: one row per name with the difference."""
+    spark = counts.sparkSession
+    want = spark.createDataFrame(list(expected.items()), f"{name_col} string, expected_rows long")
+    both = want.join(counts.select(name_col, rows_col), name_col, "full")
+    diff = F.coalesce(F.col(rows_col), F.lit(0)) - F.coalesce(F.col("expected_rows"), F.lit(0))
+    return both.select(name_col, F.col(rows_col).alias("loaded_rows"), "expected_rows", diff.alias("difference"),
+                       F.when(diff == 0, F.lit("pass")).otherwise(F.lit("warn")).alias("status"))

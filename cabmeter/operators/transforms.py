@@ -26,24 +26,15 @@ def small_side(dim: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> DataFrame
 def dedupe(df: DataFrame, keys: Sequence[str], order_by: Sequence[str] | None = None) -> DataFrame:
     """Keep one row per key: the first by ``order_by`` ascending, NULLs last.
 
-    ``order_by`` defaults to every other column.  Written as a grouped minimum
-    over a struct rather than a ranked window, so each map task already keeps
-    one row per key before the shuffle; a key holding a large share of the
-    rows never has to be gathered in one task.
+    ``order_by`` defaults to every other column, so the survivor does not
+    depend on partitioning.  Written as ``row_number() == 1``: Catalyst
+    plans a partial group limit before the shuffle, so each map task already
+    keeps one row per key and a key holding a large share of the rows never
+    arrives whole in one task.
     """
-    keys = list(keys)
     lower_keys = {k.lower() for k in keys}
-    others = [c for c in df.columns if c.lower() not in lower_keys]
-    order = list(order_by) if order_by is not None else others
-    # (is_null, value) pairs order NULLs after every value.
-    rank_fields = []
-    for i, c in enumerate(order):
-        rank_fields += [F.col(c).isNull().alias(f"n{i}"), F.col(c).alias(f"v{i}")]
-    payload = F.struct(*[F.col(c).alias(c) for c in others])
-    best = F.min(F.struct(F.struct(*rank_fields).alias("rank"), payload.alias("row")))
-    return (df.groupBy(*keys).agg(best.alias("_best"))
-              .select(*keys, *[F.col(f"_best.row.{c}").alias(c) for c in others])
-              .select(*df.columns))
+    order = list(order_by) if order_by is not None else [c for c in df.columns if c.lower() not in lower_keys]
+    return first_per_key(df, keys, [F.col(c).asc_nulls_last() for c in order])
 
 
 def first_per_key(df: DataFrame, keys: Sequence[str], order: Sequence[Column]) -> DataFrame:

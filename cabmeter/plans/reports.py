@@ -108,10 +108,23 @@ def largest_tips_from_zone(trips: DataFrame, zones: DataFrame, ts: str, zone_nam
 
 def labelled_trips(trips: DataFrame, zones: DataFrame, pickup: str, dropoff: str,
                    how: str = "left") -> DataFrame:
-    """Trip times and total with a ``Borough / Zone`` label for each end."""
+    """Trip times and total with a ``Borough / Zone`` label for each end.
+
+    ``how`` is ``left`` (every trip), ``inner`` (both ids known) or
+    ``implicit``: the inner form written as a comma join with the equalities
+    in the filter, which Catalyst plans as the same equi-join.
+    """
     attrs = {"Borough": "borough", "Zone": "zone"}
-    named = attach_zone(trips, zones, "PULocationID", "pu_", attrs, how=how)
-    named = attach_zone(named, zones, "DOLocationID", "do_", attrs, how=how)
+    if how == "implicit":
+        pu = zones.select(F.col("LocationID").alias("_pu"), F.col("Borough").alias("pu_borough"),
+                          F.col("Zone").alias("pu_zone"))
+        do = zones.select(F.col("LocationID").alias("_do"), F.col("Borough").alias("do_borough"),
+                          F.col("Zone").alias("do_zone"))
+        named = (trips.crossJoin(small_side(pu)).crossJoin(small_side(do))
+                 .where((F.col("PULocationID") == F.col("_pu")) & (F.col("DOLocationID") == F.col("_do"))))
+    else:
+        named = attach_zone(trips, zones, "PULocationID", "pu_", attrs, how=how)
+        named = attach_zone(named, zones, "DOLocationID", "do_", attrs, how=how)
     return named.select(pickup, dropoff, "total_amount",
                         concat_label(["pu_borough", "pu_zone"]).alias("pickup_loc"),
                         concat_label(["do_borough", "do_zone"]).alias("dropoff_loc"))
@@ -133,8 +146,19 @@ def daily_location_maxima(trips: DataFrame, dropoff: str) -> DataFrame:
         F.max("passenger_count").alias("max_passengers"))
 
 
-def dropoffs_by_zone(trips: DataFrame, zones: DataFrame) -> DataFrame:
-    """Trips per drop-off borough and zone name (both NULL for unknown ids)."""
+def dropoffs_by_zone(trips: DataFrame, zones: DataFrame, include_empty_zones: bool = False) -> DataFrame:
+    """Trips per drop-off borough and zone name (both NULL for unknown ids).
+
+    With ``include_empty_zones`` the zones are right-joined to per-id counts,
+    so zones without trips appear with 0.
+    """
+    if include_empty_zones:
+        per_id = trips.groupBy("DOLocationID").agg(F.count(F.lit(1)).alias("_n"))
+        dim = zones.select(F.col("LocationID").alias("_id"), F.col("Borough").alias("dropoff_borough"),
+                           F.col("Zone").alias("dropoff_zone"))
+        named = per_id.join(dim, per_id.DOLocationID == dim._id, "right")
+        return named.groupBy("dropoff_borough", "dropoff_zone").agg(
+            F.coalesce(F.sum("_n"), F.lit(0)).cast("long").alias("trips"))
     named = attach_zone(trips, zones, "DOLocationID", "dropoff_", {"Borough": "borough", "Zone": "zone"})
     return named.groupBy("dropoff_borough", "dropoff_zone").agg(F.count(F.lit(1)).alias("trips"))
 

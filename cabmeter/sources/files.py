@@ -94,3 +94,10 @@ def load_seed(spark: SparkSession, path: str, column_types: dict[str, T.DataType
         kind = column_types.get(name)
         cols.append((c.cast(kind) if kind is not None else c).alias(name))
     return raw.select(*cols)
+
+
+def sql_over_views(spark: SparkSession, query: str, **frames: DataFrame) -> DataFrame:
+    """Run SQL (chained CTEs included) over DataFrames registered under the given names."""
+    for name, df in frames.items():
+        df.createOrReplaceTempView(name)
+    return spark.sql(query)

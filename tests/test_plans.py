@@ -34,5 +34,6 @@ def test_no_python_in_sql_jobs(spark, odd_dir):
 
 
 def test_dedupe_reduces_before_the_shuffle(spark, odd_dir):
-    plan = models.stage_yellow_trips(spark, odd_dir)._jdf.queryExecution().sparkPlan().toString()
-    assert "partial_min" in plan
+    plan = models.stage_yellow_trips(spark, odd_dir)._jdf.queryExecution().executedPlan().toString()
+    below_exchange = plan.split("Exchange hashpartitioning(VendorID", 1)[1]
+    assert "WindowGroupLimit" in below_exchange
