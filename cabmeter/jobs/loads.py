@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from cabmeter.operators import layout
-from cabmeter.operators.loading import (FILE, KEY, earliest_file_rows, ensure_table,
+from cabmeter.operators.loading import (FILE, KEY, ensure_table, insert_earliest_unseen,
                                         merge_insert_only, month_of, with_fingerprint)
 from cabmeter.schemas import FHV, SERVICE_SCHEMAS, SERVICE_TIMES, YELLOW
 from cabmeter.session import run_folder, use_utc
@@ -71,7 +71,7 @@ def load_batch(spark: SparkSession, rows: DataFrame, target_path: str, key_cols:
         rows.write.mode("overwrite").parquet(staging_path)
         rows = spark.read.parquet(staging_path)
     prepared = _prepare(rows, key_cols, pickup)
-    ensure_table(spark, target_path, prepared.schema, [PARTITION])
+    ensure_table(spark, target_path, prepared, [PARTITION])
     merge_insert_only(spark, target_path, prepared, KEY, PARTITION)
 
 
@@ -104,9 +104,8 @@ def backfill(spark: SparkSession, rows: DataFrame, target_path: str, key_cols: S
     are dropped, and keys already in the target are skipped.
     """
     prepared = _prepare(rows, key_cols, pickup)
-    kept = earliest_file_rows(prepared, KEY, FILE)
-    ensure_table(spark, target_path, prepared.schema, [PARTITION])
-    merge_insert_only(spark, target_path, kept, KEY, PARTITION)
+    ensure_table(spark, target_path, prepared, [PARTITION])
+    insert_earliest_unseen(spark, prepared, target_path, KEY, FILE, PARTITION)
 
 
 def _backfill_targets(spark: SparkSession, data_dir: str, services: Sequence[str], start: str | None,

@@ -186,9 +186,17 @@ def full_model_build(spark: SparkSession, data_dir: str, fail_on_error: bool = F
     """
     import logging
 
+    from pyspark import StorageLevel
+
     run = ModelRun(spark, data_dir)
     staged = {"stg_green_tripdata": run.stg_green_tripdata(),
               "stg_yellow_tripdata": run.stg_yellow_tripdata()}
+    # The staged views feed both the data tests and the facts: keep them for
+    # the build (spilling to disk; a lost block is recomputed from lineage).
+    for name, view in staged.items():
+        staged[name] = view.persist(StorageLevel.MEMORY_AND_DISK)
+    run.stg_green_tripdata = lambda: staged["stg_green_tripdata"]
+    run.stg_yellow_tripdata = lambda: staged["stg_yellow_tripdata"]
     # One pass per staged trip model gives both its row count and its tests.
     profiles = materialize(quality.staging_profiles(staged, run.raw("taxi_zones")), f"{run.folder}/_profiles")
     tests = materialize(quality.report_from_profiles(profiles), f"{run.folder}/_data_tests")
@@ -209,6 +217,8 @@ def full_model_build(spark: SparkSession, data_dir: str, fail_on_error: bool = F
                                     .select(F.lit(name).alias("model"), "rows"))
     order = F.array_position(F.array(*[F.lit(m) for m in MODEL_ORDER]), F.col("model"))
     counts = materialize(counts, f"{run.folder}/_model_rows").orderBy(order)
+    for view in staged.values():
+        view.unpersist()
     errors = tests.where(F.col("status") == "error").select("model", "test_name").collect()
     if errors:
         logging.getLogger(__name__).error("data tests failed at error severity: %s", errors)

@@ -13,7 +13,6 @@ from collections.abc import Sequence
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from cabmeter.functions.columns import fingerprint
 
@@ -26,13 +25,14 @@ def with_fingerprint(df: DataFrame, cols: Sequence[str], key: str = KEY) -> Data
     return df.select(fingerprint(df, cols).alias(key), *df.columns)
 
 
-def ensure_table(spark: SparkSession, path: str, schema: T.StructType,
+def ensure_table(spark: SparkSession, path: str, template: DataFrame,
                  partition_by: Sequence[str] = ()) -> DataFrame:
-    """Create an empty Parquet table at ``path`` once; return the table."""
+    """Create an empty Parquet table shaped like ``template`` at ``path`` once; return it."""
+    schema = template.schema
     try:
         return spark.read.schema(schema).parquet(path)
     except AnalysisException:
-        empty = spark.createDataFrame([], schema)
+        empty = template.limit(0)
         writer = empty.write.mode("errorifexists")
         if partition_by:
             writer = writer.partitionBy(*partition_by)
@@ -113,7 +113,37 @@ def materialize_as(df: DataFrame, name: str, kind: str, folder: str | None = Non
     if kind == "table":
         return replace_table(df, path)
     if kind == "incremental":
-        ensure_table(spark, path, df.schema)
+        ensure_table(spark, path, df)
         merge_insert_only(spark, path, df, key)
         return spark.read.parquet(path)
     raise ValueError(f"unknown materialization {kind!r}")
+
+
+def insert_earliest_unseen(spark: SparkSession, rows: DataFrame, target_path: str, key: str = KEY,
+                           file_col: str = FILE, prune_col: str | None = None) -> None:
+    """Append every row from the earliest file holding its key, unless the target has the key.
+
+    The same result as loading the files one by one in name order with
+    ``merge_insert_only``, in one pass: the earliest file per key is a
+    grouped minimum over small (key, file number) pairs, keys already in the
+    target are removed from that small set, and the rows are picked with a
+    single semi-join, so the full rows are shuffled once.
+    """
+    files = rows.select(file_col).distinct()
+    order = files.withColumn("_file_order", F.dense_rank().over(Window.orderBy(file_col)))
+    from cabmeter.operators.transforms import small_side
+
+    numbered = rows.join(small_side(order, 100_000), file_col)
+    first = numbered.groupBy(key).agg(F.min("_file_order").alias("_first"))
+    target = spark.read.schema(rows.schema).parquet(target_path)
+    if prune_col is not None:
+        # One value per calendar month touched: a small, bounded list.
+        values = [r[0] for r in rows.select(prune_col).distinct().collect()]
+        target = target.where(F.col(prune_col).isin(values))
+    allowed = first.join(target.select(key), key, "left_anti")
+    kept = numbered.join(allowed, (numbered[key] == allowed[key]) & (numbered["_file_order"] == allowed["_first"]),
+                         "left_semi").select(*rows.columns)
+    if prune_col is not None:
+        kept.hint("rebalance", prune_col).write.mode("append").partitionBy(prune_col).parquet(target_path)
+    else:
+        kept.write.mode("append").parquet(target_path)
