@@ -28,7 +28,7 @@ def col(c: str | Column) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
-def payment_description(code: str | Column) -> Column:
+def decode_payment_type(code: str | Column) -> Column:
     """Describe a payment code; any code outside 1..6 (or NULL) is ``EMPTY``."""
     code = col(code)
     expr = None
@@ -51,7 +51,7 @@ def _fingerprint_part(c: Column, kind: T.DataType) -> Column:
     return F.coalesce(F.concat(F.length(text).cast("string"), F.lit(":"), text), F.lit("~"))
 
 
-def fingerprint(df: DataFrame, cols: Sequence[str]) -> Column:
+def row_fingerprint(df: DataFrame, cols: Sequence[str]) -> Column:
     """Hex MD5 of the given columns.
 
     Two rows get the same text exactly when every column is equal, NULL
@@ -65,7 +65,7 @@ def fingerprint(df: DataFrame, cols: Sequence[str]) -> Column:
 
 def surrogate_key(df: DataFrame, cols: Sequence[str]) -> Column:
     """Row key from a few identifying columns (the trip id)."""
-    return fingerprint(df, cols)
+    return row_fingerprint(df, cols)
 
 
 def concat_label(parts: Sequence[str | Column], sep: str = " / ") -> Column:

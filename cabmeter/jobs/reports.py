@@ -440,3 +440,22 @@ def trip_freshness_check(spark: SparkSession, data_dir: str, as_of: str | None =
         one = one.select(F.lit(table).alias("table_name"), "newest_load", "age_hours", "status")
         out = one if out is None else out.unionByName(one)
     return out
+
+
+def hvfhv_base_trip_dates(spark: SparkSession, data_dir: str, license_num: str | None = None) -> DataFrame:
+    """High-volume for-hire trips with dates and dispatch-base labels."""
+    return batch.hvfhv_base_trip_dates(_t(spark, data_dir, "hvfhv_trips"), license_num)
+
+
+HVFHV_BASE_TRIP_DATES_SQL = """
+WITH n AS (SELECT *, CASE WHEN regexp_full_match(trim(substr(dispatching_base_num, 2)), '[0-9]+')
+                          THEN TRY_CAST(trim(substr(dispatching_base_num, 2)) AS BIGINT) END AS n
+           FROM hvfhv_trips)
+SELECT CASE WHEN n IS NOT NULL THEN (CASE WHEN n % 7 = 0 THEN 's/' ELSE 'e/' END)
+            || CASE WHEN length(lower(hex(n))) < 3 THEN lpad(lower(hex(n)), 3, '0') ELSE lower(hex(n)) END
+       END AS base_id,
+       CAST(timezone('UTC', pickup_datetime) AS DATE) AS pickup_date,
+       CAST(timezone('UTC', dropoff_datetime) AS DATE) AS dropoff_date,
+       PULocationID AS pulocationid, DOLocationID AS dolocationid
+FROM n
+"""

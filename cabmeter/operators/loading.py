@@ -14,7 +14,7 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from cabmeter.functions.columns import fingerprint
+from cabmeter.functions.columns import row_fingerprint
 
 KEY = "unique_row_id"
 FILE = "filename"
@@ -22,7 +22,7 @@ FILE = "filename"
 
 def with_fingerprint(df: DataFrame, cols: Sequence[str], key: str = KEY) -> DataFrame:
     """Add the row fingerprint of ``cols`` as the first column."""
-    return df.select(fingerprint(df, cols).alias(key), *df.columns)
+    return df.select(row_fingerprint(df, cols).alias(key), *df.columns)
 
 
 def ensure_table(spark: SparkSession, path: str, template: DataFrame,

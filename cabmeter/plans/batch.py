@@ -116,3 +116,17 @@ def duration_batch_scoring(green: DataFrame) -> DataFrame:
                         F.col("PULocationID").alias("pulocationid"),
                         F.col("DOLocationID").alias("dolocationid"), "trip_distance")
     return score_batches(rows, duration_stand_in, "predicted_duration")
+
+
+def hvfhv_base_trip_dates(hvfhv: DataFrame, license_num: str | None = None) -> DataFrame:
+    """High-volume for-hire trips with pickup/drop-off dates and the base label.
+
+    Optionally only one licence's trips (e.g. ``HV0003``).
+    """
+    rows = hvfhv if license_num is None else hvfhv.where(F.col("hvfhs_license_num") == license_num)
+    return rows.select(
+        dispatch_base_label("dispatching_base_num").alias("base_id"),
+        F.to_date("pickup_datetime").alias("pickup_date"),
+        F.to_date("dropoff_datetime").alias("dropoff_date"),
+        F.col("PULocationID").alias("pulocationid"),
+        F.col("DOLocationID").alias("dolocationid"))

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from cabmeter.functions.columns import payment_description, surrogate_key
+from cabmeter.functions.columns import decode_payment_type, surrogate_key
 from cabmeter.operators.transforms import dedupe
 from cabmeter.schemas import SERVICE_TIMES
 
@@ -43,7 +43,7 @@ def _stage_taxi(raw: DataFrame, service: str) -> DataFrame:
         *[F.col(c).cast(MONEY).alias(c) for c in MONEY_COLUMNS],
         F.coalesce(F.col("payment_type").cast("int"), F.lit(0)).alias("payment_type"),
     )
-    return staged.withColumn("payment_type_description", payment_description("payment_type"))
+    return staged.withColumn("payment_type_description", decode_payment_type("payment_type"))
 
 
 def stage_green(raw: DataFrame) -> DataFrame:

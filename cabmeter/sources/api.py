@@ -34,7 +34,7 @@ def _fetcher(fetch_page: Callable[[int], list[str]]):
     return fetch
 
 
-def fetch_pages(spark: SparkSession, fetch_page: Callable[[int], list[str]], landing: str,
+def read_paged_json(spark: SparkSession, fetch_page: Callable[[int], list[str]], landing: str,
                 first_page: int = 1, first_wave: int = 8, max_wave: int = 1024) -> DataFrame:
     """Fetch pages from ``first_page`` until the first empty one; return the records.
 

@@ -43,7 +43,7 @@ def read_csv_inferred(spark: SparkSession, path: str, sample: float = 0.1,
     return read_csv_typed(spark, path, infer_csv_schema(spark, path, sample, overrides))
 
 
-def with_source_file(df: DataFrame, name: str = "filename") -> DataFrame:
+def tag_source_file(df: DataFrame, name: str = "filename") -> DataFrame:
     """Tag each row with the name of the file it was read from."""
     return df.withColumn(name, F.col("_metadata.file_name"))
 

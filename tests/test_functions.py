@@ -11,21 +11,21 @@ from cabmeter.plans.reports import DISTANCE_EDGES, DISTANCE_LABELS
 
 def test_fingerprint_keeps_columns_apart(spark):
     df = spark.createDataFrame([(1, 23), (12, 3), (None, 123), (123, None), (1, 23)], "a int, b int")
-    prints = [r[0] for r in df.select(C.fingerprint(df, ["a", "b"])).collect()]
+    prints = [r[0] for r in df.select(C.row_fingerprint(df, ["a", "b"])).collect()]
     assert prints[0] == prints[4]
     assert len(set(prints[:4])) == 4
 
 
 def test_fingerprint_treats_negative_zero_as_zero(spark):
     df = spark.createDataFrame([(0.0,), (-0.0,), (None,)], "x double")
-    prints = [r[0] for r in df.select(C.fingerprint(df, ["x"])).collect()]
+    prints = [r[0] for r in df.select(C.row_fingerprint(df, ["x"])).collect()]
     assert prints[0] == prints[1] != prints[2]
 
 
 def test_payment_descriptions(spark):
     df = spark.createDataFrame([(None,), (7,), (1,), (6,), (0,)], "p int")
     staged = df.select(F.coalesce("p", F.lit(0)).alias("p"))
-    got = [tuple(r) for r in staged.select("p", C.payment_description("p")).collect()]
+    got = [tuple(r) for r in staged.select("p", C.decode_payment_type("p")).collect()]
     assert got == [(0, "EMPTY"), (7, "EMPTY"), (1, "Credit card"), (6, "Voided trip"), (0, "EMPTY")]
 
 
