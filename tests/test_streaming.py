@@ -124,3 +124,15 @@ def test_published_messages_decode_back_to_rows(spark, odd_dir):
     slim = streams.trip_message_publish(spark, odd_dir, cols=streams.SLIM_TRIP_COLUMNS)
     keys = slim.select(F.json_object_keys("value")).first()[0]
     assert keys == streams.SLIM_TRIP_COLUMNS
+
+
+def test_upsert_sink_compacts_to_latest_rows(spark, tmp_path):
+    from cabmeter.streaming import sinks
+
+    log = str(tmp_path / "log")
+    for batch_id, rows in enumerate([[("a", 1), ("b", 1)], [("a", 2)], [("c", 5), ("a", 3)]]):
+        spark.createDataFrame(rows, "k string, v long").write.parquet(f"{log}/batch_id={batch_id}")
+    current = sorted(tuple(r) for r in sinks.read_upsert_table(spark, log, ["k"]).collect())
+    assert current == [("a", 3), ("b", 1), ("c", 5)]
+    compacted = sinks.compact_upsert_table(spark, log, ["k"], str(tmp_path / "compact"))
+    assert sorted((r["k"], r["v"]) for r in compacted.collect()) == current
