@@ -18,10 +18,18 @@ from cabmeter.session import run_folder, use_utc
 from cabmeter.sources.tables import read_table
 
 
-def materialize(df: DataFrame, path: str) -> DataFrame:
-    """Store ``df`` as a Parquet table at ``path`` and return the stored table."""
-    df.write.mode("overwrite").parquet(path)
-    return df.sparkSession.read.parquet(path)
+def materialize(df: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrame:
+    """Store ``df`` as a Parquet table at ``path`` and return the stored table.
+
+    With ``partition_by`` the table is split into folders by those columns
+    (rebalanced so a large value spreads over several files), and filters on
+    them read only the matching folders.  Columns keep their order.
+    """
+    if partition_by:
+        df.hint("rebalance", *partition_by).write.mode("overwrite").partitionBy(*partition_by).parquet(path)
+    else:
+        df.write.mode("overwrite").parquet(path)
+    return df.sparkSession.read.parquet(path).select(*df.columns)
 
 
 class ModelRun:
@@ -36,9 +44,9 @@ class ModelRun:
     def raw(self, name: str) -> DataFrame:
         return read_table(self.spark, self.data_dir, name)
 
-    def _table(self, name: str, build: Callable[[], DataFrame]) -> DataFrame:
+    def _table(self, name: str, build: Callable[[], DataFrame], partition_by: Sequence[str] = ()) -> DataFrame:
         if name not in self._tables:
-            self._tables[name] = materialize(build(), f"{self.folder}/{name}")
+            self._tables[name] = materialize(build(), f"{self.folder}/{name}", partition_by)
         return self._tables[name]
 
     # staging: views
@@ -56,8 +64,9 @@ class ModelRun:
         return self._table("dim_zones", lambda: staging.zone_dimension(self.raw("taxi_zones")))
 
     def fact_trips(self) -> DataFrame:
+        """Trip facts, partitioned by pickup year: the marts filter on years."""
         return self._table("fact_trips", lambda: core.trip_facts(
-            self.stg_green_tripdata(), self.stg_yellow_tripdata(), self.dim_zones()))
+            self.stg_green_tripdata(), self.stg_yellow_tripdata(), self.dim_zones()), ["pickup_year"])
 
     def dim_fhv_trips(self) -> DataFrame:
         return self._table("dim_fhv_trips", lambda: core.fhv_trip_facts(

@@ -41,29 +41,23 @@ def monthly_zone_revenue(facts: DataFrame) -> DataFrame:
 def quarterly_revenue_yoy(facts: DataFrame, years: Sequence[int] = (2019, 2020)) -> DataFrame:
     """Revenue per service and quarter next to the same quarter a year earlier.
 
-    The comparison is matched by calendar (same quarter, year minus one), not
-    by position, so a missing quarter never pairs the wrong periods.
+    The comparison is matched by calendar, not by position: a window over
+    (service, quarter) ordered by year with a frame of exactly one year back
+    finds the same quarter of the previous year, or nothing when that
+    quarter is missing.  The quarterly aggregate is computed once.
     """
+    from pyspark.sql import Window
+
     quarters = (facts.where(F.col("pickup_year").isin(list(years)))
                 .groupBy("service_type", "year_quarter", "pickup_year", "pickup_quarter")
                 .agg(F.sum("total_amount").alias("quarterly_revenue")))
-    prev = quarters.select(
-        F.col("service_type").alias("_svc"),
-        (F.col("pickup_year") + 1).alias("_year"),
-        F.col("pickup_quarter").alias("_quarter"),
-        F.col("year_quarter").alias("yoy_comparison"),
-        F.col("quarterly_revenue").alias("yoy_comparison_rev"),
-    )
-    joined = quarters.join(
-        prev,
-        (quarters.service_type == prev._svc) & (quarters.pickup_year == prev._year)
-        & (quarters.pickup_quarter == prev._quarter),
-        "left",
-    )
-    return joined.select(
-        "service_type", "year_quarter", "quarterly_revenue", "yoy_comparison", "yoy_comparison_rev",
-        growth_ratio("quarterly_revenue", "yoy_comparison_rev").alias("yoy_rev_growth"),
-    )
+    year_back = (Window.partitionBy("service_type", "pickup_quarter").orderBy("pickup_year")
+                 .rangeBetween(-1, -1))
+    compared = quarters.select(
+        "service_type", "year_quarter", "quarterly_revenue",
+        F.first("year_quarter").over(year_back).alias("yoy_comparison"),
+        F.first("quarterly_revenue").over(year_back).alias("yoy_comparison_rev"))
+    return compared.withColumn("yoy_rev_growth", growth_ratio("quarterly_revenue", "yoy_comparison_rev"))
 
 
 def best_worst_quarters(yoy: DataFrame, year: int = 2020) -> DataFrame:

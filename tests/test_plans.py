@@ -37,3 +37,11 @@ def test_dedupe_reduces_before_the_shuffle(spark, odd_dir):
     plan = models.stage_yellow_trips(spark, odd_dir)._jdf.queryExecution().executedPlan().toString()
     below_exchange = plan.split("Exchange hashpartitioning(VendorID", 1)[1]
     assert "WindowGroupLimit" in below_exchange
+
+
+def test_year_filtered_marts_prune_fact_partitions(spark, odd_dir):
+    from cabmeter.plans import marts
+
+    facts = models.ModelRun(spark, odd_dir).fact_trips()
+    plan = _plan(marts.quarterly_revenue_yoy(facts, (2019, 2020)))
+    assert "PartitionFilters: [pickup_year" in plan and "IN (2019,2020)" in plan
