@@ -69,8 +69,9 @@ class ModelRun:
             self.stg_green_tripdata(), self.stg_yellow_tripdata(), self.dim_zones()), ["pickup_year"])
 
     def dim_fhv_trips(self) -> DataFrame:
+        """For-hire trip facts, partitioned by pickup year: the p90 marts filter on it."""
         return self._table("dim_fhv_trips", lambda: core.fhv_trip_facts(
-            self.stg_fhv(), self.raw("taxi_zones")))
+            self.stg_fhv(), self.raw("taxi_zones")), ["yr"])
 
     # marts: tables
     def dm_monthly_zone_revenue(self) -> DataFrame:
