@@ -84,3 +84,18 @@ def test_clustered_files_are_sorted_by_vendor(spark, odd_dir):
     for row in per_file.collect():
         present = [v for v in row["v"] if v is not None]
         assert present == sorted(present)
+
+
+def test_fhv_load_keeps_copies_of_the_earliest_file_only(spark, odd_dir):
+    out = loads.fhv_monthly_load(spark, odd_dir)
+    con = duckdb.connect()
+    path = os.path.join(odd_dir, "fhv_trips.parquet")
+    # Brute force over exact texts: rows whose file is the first holding their key values.
+    want = con.execute(f"""
+        SELECT count(*) FROM (
+          SELECT source_file, min(source_file) OVER (PARTITION BY Dispatching_base_num, Pickup_datetime,
+                 DropOff_datetime, PULocationID, DOLocationID) AS first_file
+          FROM '{path}' WHERE source_file LIKE 'fhv_tripdata_2019-%') WHERE source_file = first_file""").fetchone()[0]
+    assert out.count() == want
+    assert out.columns == ["unique_row_id", "filename", "dispatching_base_num", "pickup_datetime",
+                           "dropoff_datetime", "pulocationid", "dolocationid", "sr_flag", "affiliated_base_number"]

@@ -113,3 +113,40 @@ def test_exact_quantile_matches_pandas(spark):
     s = pd.Series([v for v in values if v is not None])
     for p in (0.0, 0.1, 0.5, 0.9, 0.97, 1.0):
         assert exact_quantile(df, "v", p, partitions=3) == pytest.approx(s.quantile(p))
+
+
+def test_training_laws_on_trip_tables(spark, sf_small):
+    from cabmeter.jobs import ml
+
+    row = ml.tip_model_training(spark, sf_small).first()
+    rows = tips.training_rows(ml.tip_feature_table(spark, sf_small)).count()
+    assert row["train_rows"] + row["eval_rows"] == rows
+    assert 0.15 <= row["eval_rows"] / rows <= 0.25
+    assert row["r2"] > 0
+
+
+def test_saved_model_scores_like_the_fitted_model(spark, odd_dir):
+    from cabmeter.jobs import ml
+
+    def key(r):
+        return tuple(str(v) for v in r[:-1])
+
+    live = sorted(ml.tip_predictions(spark, odd_dir).collect(), key=key)
+    saved = sorted(ml.saved_model_scoring(spark, odd_dir).collect(), key=key)
+    assert len(live) == len(saved)
+    for a, b in zip(live, saved):
+        assert key(a) == key(b)
+        pa, pb = a["predicted_tip_amount"], b["predicted_tip_amount"]
+        assert (pa is None and pb is None) or abs(pa - pb) <= 1e-9 * max(1.0, abs(pa))
+
+
+def test_predictions_beat_the_train_mean(spark, sf_small):
+    from cabmeter.jobs import ml
+
+    run = ml.TipModelRun(spark, sf_small)
+    train, held_out = run.split()
+    mean = train.agg(F.avg("tip_amount")).first()[0]
+    scored = tips.predict(run.model(), held_out)
+    mae = scored.agg(F.avg(F.abs(F.col("tip_amount") - F.col("predicted_tip_amount")))).first()[0]
+    base = held_out.agg(F.avg(F.abs(F.col("tip_amount") - F.lit(mean)))).first()[0]
+    assert mae < base
