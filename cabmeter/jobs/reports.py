@@ -459,3 +459,23 @@ SELECT CASE WHEN n IS NOT NULL THEN (CASE WHEN n % 7 = 0 THEN 's/' ELSE 'e/' END
        PULocationID AS pulocationid, DOLocationID AS dolocationid
 FROM n
 """
+
+
+def hourly_zone_revenue(spark: SparkSession, data_dir: str, service: str = "green",
+                        since: str = "2020-01-01 00:00:00") -> DataFrame:
+    """Total amount and trip count per pickup hour and pickup location of one service.
+
+    A grouped aggregate with a map-side partial step: the key-value reduce of
+    (hour, zone) → (amount, count) without leaving the JVM.
+    """
+    from cabmeter.schemas import SERVICE_TIMES
+
+    return batch.hourly_zone_revenue(_t(spark, data_dir, f"{service}_trips"), SERVICE_TIMES[service][0], since)
+
+
+HOURLY_ZONE_REVENUE_SQL = """
+SELECT date_trunc('hour', timezone('UTC', lpep_pickup_datetime)) AS hour, PULocationID AS zone,
+       sum(total_amount) AS amount, count(*) AS number_records
+FROM green_trips WHERE lpep_pickup_datetime >= TIMESTAMPTZ '2020-01-01 00:00:00+00'
+GROUP BY 1, 2
+"""
