@@ -277,3 +277,21 @@ SELECT source_file, source_rows, loaded_rows, greatest(source_rows - loaded_rows
        CASE WHEN source_rows - loaded_rows <= 0 THEN 'pass' ELSE 'warn' END AS status
 FROM counts
 """
+
+
+def load_month_file(spark: SparkSession, csv_path: str, service: str, target: str,
+                    staging_path: str | None = None) -> DataFrame:
+    """Load one landed monthly CSV file of a service into its target table.
+
+    The file is read with the service's declared schema, each row is tagged
+    with the file's name, staged, fingerprinted and inserted only when its
+    fingerprint is new.  Returns the target.
+    """
+    from cabmeter.sources.files import read_csv_typed
+
+    use_utc(spark)
+    raw = read_csv_typed(spark, csv_path, SERVICE_SCHEMAS[service])
+    raw = raw.withColumn("source_file", F.col("_metadata.file_name"))
+    batch = declared_rows(raw, SERVICE_SCHEMAS[service])
+    load_batch(spark, batch, target, taxi_fingerprint_columns(service), SERVICE_TIMES[service][0], staging_path)
+    return _read_target(spark, target)

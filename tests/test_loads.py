@@ -99,3 +99,18 @@ def test_fhv_load_keeps_copies_of_the_earliest_file_only(spark, odd_dir):
     assert out.count() == want
     assert out.columns == ["unique_row_id", "filename", "dispatching_base_num", "pickup_datetime",
                            "dropoff_datetime", "pulocationid", "dolocationid", "sr_flag", "affiliated_base_number"]
+
+
+def test_loading_a_landed_csv_twice_adds_nothing(spark, odd_dir, tmp_path):
+    rows = read_table(spark, odd_dir, "green_trips").where(F.col("source_file") == "green_tripdata_2019-10.csv")
+    staging = tmp_path / "csv"
+    rows.drop("source_file").coalesce(1).write.option("header", "true").csv(str(staging))
+    part = next(staging.glob("part-*.csv"))
+    landed = tmp_path / "green_tripdata_2019-10.csv"
+    part.rename(landed)
+    target = str(tmp_path / "target")
+    first = loads.load_month_file(spark, str(landed), "green", target).count()
+    again = loads.load_month_file(spark, str(landed), "green", target, str(tmp_path / "stage")).count()
+    assert first == again == rows.count()
+    names = {r[0] for r in loads.load_month_file(spark, str(landed), "green", target).select("filename").distinct().collect()}
+    assert names == {"green_tripdata_2019-10.csv"}
