@@ -85,3 +85,12 @@ def test_jdbc_stream_sink_appends_each_batch_once(spark, tmp_path, odd_dir):
     stored = read_jdbc(spark, url, "hits")
     batch = topics.decode_hits(read_table(spark, odd_dir, "hit_topic").withColumn("msg_key", F.lit(None)))
     assert stored.count() == batch.count()
+
+
+def test_command_line_runner_writes_a_job_result(spark, odd_dir, tmp_path):
+    from cabmeter.__main__ import _value, main
+
+    assert (_value("3"), _value("0.5"), _value("true"), _value("2019-10-18")) == (3, 0.5, True, "2019-10-18")
+    out = str(tmp_path / "out")
+    main(["reports.trips_on_day", odd_dir, "--param", "day=2019-10-15", "--out", out])
+    assert spark.read.parquet(out).first()["trips"] == reports.trips_on_day(spark, odd_dir, "2019-10-15").first()[0]
