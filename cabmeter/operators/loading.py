@@ -147,3 +147,27 @@ def insert_earliest_unseen(spark: SparkSession, rows: DataFrame, target_path: st
         kept.hint("rebalance", prune_col).write.mode("append").partitionBy(prune_col).parquet(target_path)
     else:
         kept.write.mode("append").parquet(target_path)
+
+
+# Descriptions of the columns the loads add to every target table.
+LOAD_COLUMN_COMMENTS = {
+    KEY: "fingerprint of the columns that identify a trip row (hex MD5)",
+    FILE: "name of the monthly file the row was loaded from",
+}
+
+
+def register_table(spark: SparkSession, name: str, path: str, comments: dict[str, str] | None = None) -> DataFrame:
+    """Name a Parquet table folder in the catalog, with column descriptions.
+
+    The files stay where they are; partition folders are discovered.
+    """
+    from pyspark.sql import types as T
+
+    comments = {**LOAD_COLUMN_COMMENTS, **(comments or {})}
+    stored = spark.read.parquet(path)
+    fields = [T.StructField(f.name, f.dataType, f.nullable,
+                            {"comment": comments[f.name]} if f.name in comments else {})
+              for f in stored.schema.fields]
+    spark.sql(f"DROP TABLE IF EXISTS {name}")
+    spark.catalog.createTable(name, path=path, source="parquet", schema=T.StructType(fields))
+    return spark.table(name)

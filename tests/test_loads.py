@@ -114,3 +114,15 @@ def test_loading_a_landed_csv_twice_adds_nothing(spark, odd_dir, tmp_path):
     assert first == again == rows.count()
     names = {r[0] for r in loads.load_month_file(spark, str(landed), "green", target).select("filename").distinct().collect()}
     assert names == {"green_tripdata_2019-10.csv"}
+
+
+def test_load_target_registers_with_column_descriptions(spark, odd_dir):
+    from cabmeter.operators.loading import register_table
+
+    folder = run_folder(spark, "test_register")
+    loads.monthly_trip_load(spark, odd_dir, "green", "2019-10", target=f"{folder}/green_tripdata")
+    table = register_table(spark, "green_tripdata_loaded", f"{folder}/green_tripdata")
+    assert table.count() == loads.monthly_trip_load(spark, odd_dir, "green", "2019-10").count()
+    described = {r["col_name"]: r["comment"] for r in spark.sql("DESCRIBE TABLE green_tripdata_loaded").collect()}
+    assert described["unique_row_id"].startswith("fingerprint")
+    assert described["filename"].startswith("name of the monthly file")
