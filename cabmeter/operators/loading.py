@@ -40,6 +40,23 @@ def ensure_table(spark: SparkSession, path: str, template: DataFrame,
         return spark.read.schema(schema).parquet(path)
 
 
+# Most files a load numbers in one pass (monthly files: a few hundred at most).
+MAX_FILES = 100_000
+
+
+def number_files(rows: DataFrame, file_col: str = FILE) -> DataFrame:
+    """Add ``_file_order``: the rank of each row's file name among the batch's files.
+
+    The list of files is small (one row per file, size-checked) and is
+    broadcast to the rows.
+    """
+    from cabmeter.operators.transforms import small_side
+
+    files = rows.select(file_col).distinct()
+    order = files.withColumn("_file_order", F.dense_rank().over(Window.orderBy(file_col)))
+    return rows.join(small_side(order, MAX_FILES), file_col)
+
+
 def earliest_file_rows(rows: DataFrame, key: str = KEY, file_col: str = FILE) -> DataFrame:
     """Keep, for each key, every row from the earliest file that holds it.
 
@@ -48,11 +65,7 @@ def earliest_file_rows(rows: DataFrame, key: str = KEY, file_col: str = FILE) ->
     rows are kept by a semi-join on (key, file number); a key with very many
     copies is a skewed join partition, which adaptive execution splits.
     """
-    from cabmeter.operators.transforms import small_side
-
-    files = rows.select(file_col).distinct()
-    order = files.withColumn("_file_order", F.dense_rank().over(Window.orderBy(file_col)))
-    numbered = rows.join(small_side(order, 100_000), file_col)
+    numbered = number_files(rows, file_col)
     first = numbered.groupBy(key).agg(F.min("_file_order").alias("_first"))
     kept = numbered.join(first, (numbered[key] == first[key]) & (numbered["_file_order"] == first["_first"]),
                          "left_semi")
@@ -129,11 +142,7 @@ def insert_earliest_unseen(spark: SparkSession, rows: DataFrame, target_path: st
     target are removed from that small set, and the rows are picked with a
     single semi-join, so the full rows are shuffled once.
     """
-    files = rows.select(file_col).distinct()
-    order = files.withColumn("_file_order", F.dense_rank().over(Window.orderBy(file_col)))
-    from cabmeter.operators.transforms import small_side
-
-    numbered = rows.join(small_side(order, 100_000), file_col)
+    numbered = number_files(rows, file_col)
     first = numbered.groupBy(key).agg(F.min("_file_order").alias("_first"))
     target = spark.read.schema(rows.schema).parquet(target_path)
     if prune_col is not None:
