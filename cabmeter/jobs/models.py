@@ -29,7 +29,7 @@ def materialize(df: DataFrame, path: str, partition_by: Sequence[str] = ()) -> D
         df.hint("rebalance", *partition_by).write.mode("overwrite").partitionBy(*partition_by).parquet(path)
     else:
         df.write.mode("overwrite").parquet(path)
-    return df.sparkSession.read.parquet(path).select(*df.columns)
+    return df.sparkSession.read.schema(df.schema).parquet(path).select(*df.columns)
 
 
 class ModelRun:
