@@ -36,26 +36,27 @@ class WordTokenizer:
         self.model = self.full.model
         self.memo: dict[bytes, bytes] = {}
         self.parts: dict[str, bytes] = {}
-        letters = "A-Za-zÀ-ÖØ-öø-ÿ"
-        self.plain = re.compile(f"([{letters}]+)([.,;:!?*%$#&|]*)")
+        self.marks = b".,;:!?*%$#&|"
+        self.latin = re.compile("[A-Za-zÀ-ÖØ-öø-ÿ]+")
         as_bytes = self.full.pre_tokenizer.pre_tokenize_str
         self.shown = {ord(c): as_bytes(c)[0][0] for c in map(chr, range(0xC0, 0x100)) if c.isalpha()}
+        self.packed = [i.to_bytes(4, "little") for i in range(self.full.get_vocab_size())]
 
-    def part(self, text: str) -> bytes:
-        found = self.parts.get(text)
-        if found is None:
-            ids = [token.id for token in self.model.tokenize(text.translate(self.shown))]
-            found = self.parts[text] = np.array(ids, "<u4").tobytes()
+    def part(self, text: bytes) -> bytes:
+        shown = text.decode() if text.isascii() else text.decode().lower().translate(self.shown)
+        found = self.parts[text] = b"".join([self.packed[token.id] for token in self.model.tokenize(shown)])
         return found
 
     def word(self, word: bytes) -> bytes:
-        text = word.decode()
-        match = self.plain.fullmatch(text)
-        if match:
-            head, tail = match.groups()
-            found = self.part(head.lower()) + (self.part(tail) if tail else b"")
+        head, parts = word.rstrip(self.marks), self.parts
+        if head.isalpha() or head and self.latin.fullmatch(head.decode()):
+            low = head.lower()
+            found = parts.get(low) or self.part(low)
+            if len(head) < len(word):
+                tail = word[len(head):]
+                found += parts.get(tail) or self.part(tail)
         else:
-            found = np.array(self.full.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
+            found = b"".join([self.packed[i] for i in self.full.encode(word.decode(), add_special_tokens=False).ids])
         self.memo[word] = found
         return found
 

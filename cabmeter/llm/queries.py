@@ -4,10 +4,11 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cabmeter.llm import packing, pieces, simhash
+from cabmeter.llm import neighbours, packing, pieces, quality, secrets, simhash, toxicity
+from cabmeter.llm.labelled import fold, labelled_sample
 from cabmeter.sources.tables import read_table
 
 
@@ -37,3 +38,45 @@ def piece_round_trip(spark: SparkSession, data_dir: str, model: str | None = Non
     return decoded.select("doc_id", F.size("ids").cast("long").alias("n_tokens"),
                           F.sha2(F.array_join(F.col("ids").cast("array<string>"), ","), 256).alias("ids_sha256"),
                           F.sha2("decoded", 256).alias("decoded_sha256"))
+
+
+def nearest_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The five nearest other embeddings of every fiftieth one."""
+    table = read_table(spark, data_dir, "embeddings").select("vec_id", "embedding")
+    return neighbours.nearest_vectors(table, table.where("vec_id % 50 = 0"), k=5)
+
+
+def _scored(spark: SparkSession, data_dir: str, label: str, folds: int, held: int, rows: int, fit, score,
+            least: float) -> DataFrame:
+    docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
+    labels = read_table(spark, data_dir, "labels")
+    model = fit(*labelled_sample(docs, labels, label, fold(F.col("doc_id"), folds) != held, rows))
+    return score(docs, model).select(
+        "doc_id", (fold(F.col("doc_id"), folds) == held).alias("held_out"), "score",
+        (F.col("score") >= least).cast("int").alias("predicted"))
+
+
+def toxic_documents(spark: SparkSession, data_dir: str, rows: int = 2_000) -> DataFrame:
+    """Toxicity of every document; a fifth of the labels is held out, and at most ``rows`` others are learned from."""
+    return _scored(spark, data_dir, "toxic", 5, 0, rows, toxicity.fit_toxicity, toxicity.score_toxicity, 0.5)
+
+
+def good_documents(spark: SparkSession, data_dir: str, rows: int = 2_000) -> DataFrame:
+    """Quality of every document; a quarter of the labels is held out, and at most ``rows`` others are learned from."""
+    return _scored(spark, data_dir, "quality", 4, 2, rows, quality.fit_quality, quality.score_quality, 0.7)
+
+
+def document_secrets(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Credentials of every document: counts by kind, and where they stand."""
+    docs = secrets.find_secrets(read_table(spark, data_dir, "documents").select("doc_id", "text"))
+    found = F.col("secrets")
+
+    def listed(spans: Column) -> Column:
+        return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
+
+    def count(kind: str) -> Column:
+        return F.size(F.filter(found, lambda s: s["kind"] == kind)).cast("long").alias(f"n_{kind}")
+
+    return docs.select("doc_id", count("assign"), count("access"), count("hex"),
+                       F.sha2(listed(F.filter(found, lambda s: s["kind"] != "guess")), 256).alias("base_sha256"),
+                       listed(found).alias("spans"), count("guess"))

@@ -184,3 +184,15 @@ def near_duplicates(docs: DataFrame, text: str = "text", key: str = "doc_id", wo
     kept = [c for c in kept if c not in ("print", "fingerprint", "component_id")]
     return marked.drop("component_id", "fingerprint").join(labels, "print").select(
         *[column(c) for c in kept], F.lpad(F.lower(F.hex("print")), 16, "0").alias("fingerprint"), "component_id")
+
+
+def drop_near_duplicates(docs: DataFrame, text: str = "text", key: str = "doc_id", words: int = 4,
+                         radius: int = 4) -> DataFrame:
+    """``docs`` with one document of each near-duplicate group, the one with the smallest ``key``.
+
+    Rows with a NULL key cannot be told apart and stay.
+    """
+    groups = near_duplicates(docs.select(column(key).alias("key"), column(text).alias("text")), "text", "key", words,
+                             radius)
+    copies = groups.where("key != component_id").select(F.col("key").alias("copy")).distinct()
+    return docs.join(copies, column(key) == F.col("copy"), "left_anti")
