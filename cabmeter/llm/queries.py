@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cabmeter.llm import neighbours, packing, pieces, quality, secrets, simhash, toxicity
+from cabmeter.llm import mixing, neighbours, packing, pieces, quality, secrets, simhash, toxicity
 from cabmeter.llm.labelled import fold, labelled_sample
 from cabmeter.sources.tables import read_table
 
@@ -80,3 +80,13 @@ def document_secrets(spark: SparkSession, data_dir: str) -> DataFrame:
     return docs.select("doc_id", count("assign"), count("access"), count("hex"),
                        F.sha2(listed(F.filter(found, lambda s: s["kind"] != "guess")), 256).alias("base_sha256"),
                        listed(found).alias("spans"), count("guess"))
+
+
+def document_likelihoods(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Log10 probability of every document; a fifth of the documents is not learned from."""
+    docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
+    held = fold(F.col("doc_id"), 5) == 1
+    tuning = F.pmod(F.xxhash64("doc_id"), F.lit(10)) == 0
+    scored = mixing.score_documents(docs.withColumn("held_out", held), ~F.col("held_out"), tuning)
+    return scored.select("doc_id", "held_out", "n_tokens", "n_known", "train_tokens", "base_score", "score",
+                         "bits_per_byte")

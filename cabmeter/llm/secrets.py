@@ -79,7 +79,7 @@ def guess_cost(value: str) -> float:
     if len(value) > PART:
         return sum(guess_cost(value[i:i + PART]) for i in range(0, len(value), PART))
     letters = (10 if value.isdigit() else 16 if re.fullmatch("[0-9a-f]+", value) else 36 if value.isalnum()
-               and value.lower() == head else 62 if value.isalnum() else 90)
+               and value.lower() == value else 62 if value.isalnum() else 90)
     each = math.log10(letters)
     by_end: dict[int, list[tuple[int, float]]] = {}
     if len(value) > 1:
