@@ -12,6 +12,7 @@ from __future__ import annotations
 
 import argparse
 import importlib
+import inspect
 
 
 def _value(text: str):
@@ -37,6 +38,8 @@ def main(argv: list[str] | None = None) -> None:
     module_name, func_name = args.job.rsplit(".", 1)
     job = getattr(importlib.import_module(f"cabmeter.jobs.{module_name}"), func_name)
     params = dict(p.split("=", 1) for p in args.param)
+    if "fail_on_error" in inspect.signature(job).parameters:
+        params.setdefault("fail_on_error", "true")
 
     from cabmeter.session import build_session
 

@@ -210,23 +210,28 @@ def vendor_trips(table: DataFrame, vendor: int, first: str, last: str) -> DataFr
     return rows.agg(F.count(F.lit(1)).alias("trips"))
 
 
+def _stored_trips(spark: SparkSession, data_dir: str, table_path: str | None) -> DataFrame:
+    """The date-partitioned trip table at ``table_path``; without a path it is built first."""
+    return use_utc(spark).read.parquet(table_path) if table_path else partitioned_trip_table(spark, data_dir)
+
+
 def active_vendors_in_period(spark: SparkSession, data_dir: str, first: str = "2020-03-01",
-                             last: str = "2020-03-15") -> DataFrame:
+                             last: str = "2020-03-15", table_path: str | None = None) -> DataFrame:
     """Distinct vendors in a date range, read from the date-partitioned table."""
-    table = partitioned_trip_table(spark, data_dir)
+    table = _stored_trips(spark, data_dir, table_path)
     return active_vendors(table, first, last)
 
 
 def vendor_trip_count(spark: SparkSession, data_dir: str, vendor: int = 1, first: str = "2019-06-01",
-                      last: str = "2020-12-31") -> DataFrame:
+                      last: str = "2020-12-31", table_path: str | None = None) -> DataFrame:
     """One vendor's trips in a date range, read from the partitioned, clustered table."""
-    table = partitioned_trip_table(spark, data_dir)
+    table = _stored_trips(spark, data_dir, table_path)
     return vendor_trips(table, vendor, first, last)
 
 
-def partition_row_stats(spark: SparkSession, data_dir: str) -> DataFrame:
+def partition_row_stats(spark: SparkSession, data_dir: str, table_path: str | None = None) -> DataFrame:
     """Rows per pickup-date partition of the partitioned trip table, largest first."""
-    table = partitioned_trip_table(spark, data_dir)
+    table = _stored_trips(spark, data_dir, table_path)
     return layout.partition_stats(table, "pickup_date")
 
 

@@ -26,20 +26,23 @@ def materialize(df: DataFrame, path: str, partition_by: Sequence[str] = ()) -> D
     them read only the matching folders.  Columns keep their order.
     """
     if partition_by:
-        df.hint("rebalance", *partition_by).write.mode("overwrite").partitionBy(*partition_by).parquet(path)
+        df.hint("rebalance", *partition_by).write.mode("errorifexists").partitionBy(*partition_by).parquet(path)
     else:
-        df.write.mode("overwrite").parquet(path)
+        df.write.mode("errorifexists").parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path).select(*df.columns)
 
 
 class ModelRun:
     """The models of one build, each table written at most once per run."""
 
-    def __init__(self, spark: SparkSession, data_dir: str, folder: str | None = None):
+    def __init__(self, spark: SparkSession, data_dir: str, folder: str | None = None,
+                 stored: dict[str, str] | None = None):
+        """``stored`` gives the paths of models that exist already; they are read, not built."""
         self.spark = use_utc(spark)
         self.data_dir = data_dir
         self.folder = folder or run_folder(spark, "models")
-        self._tables: dict[str, DataFrame] = {}
+        self._tables: dict[str, DataFrame] = {
+            name: self.spark.read.parquet(path) for name, path in (stored or {}).items()}
 
     def raw(self, name: str) -> DataFrame:
         return read_table(self.spark, self.data_dir, name)
@@ -136,15 +139,23 @@ def fhv_trip_facts(spark: SparkSession, data_dir: str) -> DataFrame:
     return ModelRun(spark, data_dir).dim_fhv_trips()
 
 
-def monthly_zone_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Monthly revenue per pickup zone and service, stored as a table."""
-    return ModelRun(spark, data_dir).dm_monthly_zone_revenue()
+def monthly_zone_revenue(spark: SparkSession, data_dir: str, facts: str | None = None) -> DataFrame:
+    """Monthly revenue per pickup zone and service, stored as a table.
+
+    ``facts`` is the path of stored trip facts; without it they are built first.
+    """
+    run = ModelRun(spark, data_dir, stored={"fact_trips": facts} if facts else None)
+    return run.dm_monthly_zone_revenue()
 
 
 def quarterly_revenue_yoy(spark: SparkSession, data_dir: str,
-                          years: Sequence[int] = (2019, 2020)) -> DataFrame:
-    """Quarterly revenue with the same quarter a year earlier and the growth."""
-    return ModelRun(spark, data_dir).fct_taxi_trips_quarterly_revenue(tuple(years))
+                          years: Sequence[int] = (2019, 2020), facts: str | None = None) -> DataFrame:
+    """Quarterly revenue with the same quarter a year earlier and the growth.
+
+    ``facts`` is the path of stored trip facts; without it they are built first.
+    """
+    run = ModelRun(spark, data_dir, stored={"fact_trips": facts} if facts else None)
+    return run.fct_taxi_trips_quarterly_revenue(tuple(years))
 
 
 def best_worst_quarters(spark: SparkSession, data_dir: str, year: int = 2020) -> DataFrame:
@@ -154,15 +165,23 @@ def best_worst_quarters(spark: SparkSession, data_dir: str, year: int = 2020) ->
 
 
 def monthly_fare_percentiles(spark: SparkSession, data_dir: str,
-                             period: tuple[int, int] | None = None) -> DataFrame:
-    """p97/p95/p90 fare per service and month."""
-    return ModelRun(spark, data_dir).fct_taxi_trips_monthly_fare_p95(period)
+                             period: tuple[int, int] | None = None, facts: str | None = None) -> DataFrame:
+    """p97/p95/p90 fare per service and month.
+
+    ``facts`` is the path of stored trip facts; without it they are built first.
+    """
+    run = ModelRun(spark, data_dir, stored={"fact_trips": facts} if facts else None)
+    return run.fct_taxi_trips_monthly_fare_p95(period)
 
 
 def route_travel_time_p90(spark: SparkSession, data_dir: str,
-                          period: tuple[int, int] | None = None) -> DataFrame:
-    """p90 for-hire trip seconds per month and route."""
-    return ModelRun(spark, data_dir).fct_fhv_monthly_zone_traveltime_p90(period)
+                          period: tuple[int, int] | None = None, facts: str | None = None) -> DataFrame:
+    """p90 for-hire trip seconds per month and route.
+
+    ``facts`` is the path of stored for-hire trip facts; without it they are built first.
+    """
+    run = ModelRun(spark, data_dir, stored={"dim_fhv_trips": facts} if facts else None)
+    return run.fct_fhv_monthly_zone_traveltime_p90(period)
 
 
 def route_duration_p90_rows(spark: SparkSession, data_dir: str,
@@ -186,6 +205,19 @@ def staging_data_tests(spark: SparkSession, data_dir: str) -> DataFrame:
         run.raw("taxi_zones"))
 
 
+def staging_test_failures(spark: SparkSession, data_dir: str, path: str | None = None) -> DataFrame:
+    """Store the failing records of the declared data tests, a row per test and record, and return them.
+
+    Stored below ``path`` by model and test, so one test's records can be read
+    alone.  ``failing_value`` is the zone id or payment code at fault; the tests
+    of the trip id have none.
+    """
+    run = ModelRun(spark, data_dir)
+    models = {"stg_green_tripdata": run.stg_green_tripdata(), "stg_yellow_tripdata": run.stg_yellow_tripdata()}
+    failures = quality.staging_failures(models, run.raw("taxi_zones"))
+    return materialize(failures, path or f"{run.folder}/staging_test_failures", ["model", "test_name"])
+
+
 def full_model_build(spark: SparkSession, data_dir: str, fail_on_error: bool = False) -> DataFrame:
     """Build every model in dependency order, run the data tests, count each model.
 

@@ -40,38 +40,6 @@ def ensure_table(spark: SparkSession, path: str, template: DataFrame,
         return spark.read.schema(schema).parquet(path)
 
 
-# Most files a load numbers in one pass (monthly files: a few hundred at most).
-MAX_FILES = 100_000
-
-
-def number_files(rows: DataFrame, file_col: str = FILE) -> DataFrame:
-    """Add ``_file_order``: the rank of each row's file name among the batch's files.
-
-    The list of files is small (one row per file, size-checked) and is
-    broadcast to the rows.
-    """
-    from cabmeter.operators.transforms import small_side
-
-    files = rows.select(file_col).distinct()
-    order = files.withColumn("_file_order", F.dense_rank().over(Window.orderBy(file_col)))
-    return rows.join(small_side(order, MAX_FILES), file_col)
-
-
-def earliest_file_rows(rows: DataFrame, key: str = KEY, file_col: str = FILE) -> DataFrame:
-    """Keep, for each key, every row from the earliest file that holds it.
-
-    Files are numbered in name order (one small row per file, broadcast), the
-    earliest file number per key is a grouped minimum reduced map-side, and
-    rows are kept by a semi-join on (key, file number); a key with very many
-    copies is a skewed join partition, which adaptive execution splits.
-    """
-    numbered = number_files(rows, file_col)
-    first = numbered.groupBy(key).agg(F.min("_file_order").alias("_first"))
-    kept = numbered.join(first, (numbered[key] == first[key]) & (numbered["_file_order"] == first["_first"]),
-                         "left_semi")
-    return kept.select(*rows.columns)
-
-
 def merge_insert_only(spark: SparkSession, target_path: str, batch: DataFrame, key: str = KEY,
                       prune_col: str | None = None) -> None:
     """Append the batch rows whose key is absent from the target.
@@ -133,27 +101,20 @@ def materialize_as(df: DataFrame, name: str, kind: str, folder: str | None = Non
 
 
 def insert_earliest_unseen(spark: SparkSession, rows: DataFrame, target_path: str, key: str = KEY,
-                           file_col: str = FILE, prune_col: str | None = None) -> None:
+                           file_col: str = FILE, partition_col: str | None = None) -> None:
     """Append every row from the earliest file holding its key, unless the target has the key.
 
     The same result as loading the files one by one in name order with
-    ``merge_insert_only``, in one pass: the earliest file per key is a
-    grouped minimum over small (key, file number) pairs, keys already in the
-    target are removed from that small set, and the rows are picked with a
-    single semi-join, so the full rows are shuffled once.
+    ``merge_insert_only``, in one scan of the source: rows that rank first by
+    file name within their key stay, and keys of the target are anti-joined.
+    The rank limit also applies before the shuffle, so later copies are mostly
+    dropped where they are read.
     """
-    numbered = number_files(rows, file_col)
-    first = numbered.groupBy(key).agg(F.min("_file_order").alias("_first"))
-    target = spark.read.schema(rows.schema).parquet(target_path)
-    if prune_col is not None:
-        # One value per calendar month touched: a small, bounded list.
-        values = [r[0] for r in rows.select(prune_col).distinct().collect()]
-        target = target.where(F.col(prune_col).isin(values))
-    allowed = first.join(target.select(key), key, "left_anti")
-    kept = numbered.join(allowed, (numbered[key] == allowed[key]) & (numbered["_file_order"] == allowed["_first"]),
-                         "left_semi").select(*rows.columns)
-    if prune_col is not None:
-        kept.hint("rebalance", prune_col).write.mode("append").partitionBy(prune_col).parquet(target_path)
+    target = spark.read.schema(rows.schema).parquet(target_path).select(key)
+    first = rows.withColumn("_rank", F.rank().over(Window.partitionBy(key).orderBy(file_col))).where("_rank = 1")
+    kept = first.drop("_rank").join(target, key, "left_anti").select(*rows.columns)
+    if partition_col is not None:
+        kept.hint("rebalance", partition_col).write.mode("append").partitionBy(partition_col).parquet(target_path)
     else:
         kept.write.mode("append").parquet(target_path)
 

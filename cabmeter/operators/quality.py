@@ -3,12 +3,11 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cabmeter.operators.transforms import small_side
-
 
 def check_unique(df: DataFrame, col: str) -> DataFrame:
     """Non-NULL values of ``col`` that occur more than once, with their count."""
@@ -23,7 +22,7 @@ def check_not_null(df: DataFrame, col: str) -> DataFrame:
 
 def check_relationship(child: DataFrame, col: str, parent: DataFrame, key: str) -> DataFrame:
     """Child rows whose non-NULL ``col`` is not a ``key`` of the parent."""
-    keys = small_side(parent.select(F.col(key).alias("_parent_key")).distinct())
+    keys = parent.select(F.col(key).alias("_parent_key")).distinct()
     return (child.where(F.col(col).isNotNull())
                  .join(keys, F.col(col) == F.col("_parent_key"), "left_anti"))
 
@@ -94,7 +93,7 @@ def staging_profile(model: str, df: DataFrame, zone_ids: DataFrame) -> DataFrame
 
 
 def zone_ids_of(zones: DataFrame) -> DataFrame:
-    return small_side(zones.select(F.col("LocationID").cast("int").alias("_zone_id")).distinct())
+    return zones.select(F.col("LocationID").cast("int").alias("_zone_id")).distinct()
 
 
 def staging_profiles(models: dict[str, DataFrame], zones: DataFrame) -> DataFrame:
@@ -147,6 +146,23 @@ def staging_failing_records(df: DataFrame, zones: DataFrame) -> dict[str, DataFr
     }
 
 
+def staging_failures(models: dict[str, DataFrame], zones: DataFrame,
+                     error_tests: Sequence[tuple[str, str]] = (
+                         ("stg_green_tripdata", "relationships_dropoff_locationid"),)) -> DataFrame:
+    """One row per declared test and staged record that fails it, with the value at fault."""
+    values = {"relationships_pickup_locationid": "pickup_locationid",
+              "relationships_dropoff_locationid": "dropoff_locationid", "accepted_values_payment_type": "payment_type"}
+    found = []
+    for model, rows in models.items():
+        for test, failing in staging_failing_records(rows, zones).items():
+            value = F.col(values[test]) if test in values else F.lit(None)
+            found.append(failing.select(
+                F.lit(model).alias("model"), F.lit(test).alias("test_name"),
+                F.lit("error" if (model, test) in error_tests else "warn").alias("severity"), "vendorid",
+                "pickup_datetime", value.cast("int").alias("failing_value")))
+    return reduce(DataFrame.unionByName, found)
+
+
 def check_row_counts(counts: DataFrame, expected: dict[str, int], name_col: str = "name",
                      rows_col: str = "rows") -> DataFrame:
     """Loaded counts against expected counts: one row per name with the difference."""

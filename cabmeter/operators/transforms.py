@@ -7,21 +7,6 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-# Largest dimension that is shipped whole to every task in a broadcast join.
-BROADCAST_ROW_LIMIT = 1_000_000
-
-
-def small_side(dim: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:
-    """Mark ``dim`` for a broadcast join only after checking its size.
-
-    The check reads at most ``max_rows + 1`` rows.  A larger table is returned
-    without a hint, so Spark plans a shuffle join (and AQE may still broadcast
-    it if it turns out small at run time).
-    """
-    if dim.limit(max_rows + 1).count() <= max_rows:
-        return F.broadcast(dim)
-    return dim
-
 
 def dedupe(df: DataFrame, keys: Sequence[str], order_by: Sequence[str] | None = None) -> DataFrame:
     """Keep one row per key: the first by ``order_by`` ascending, NULLs last.
@@ -72,7 +57,7 @@ def attach_zone(trips: DataFrame, zones: DataFrame, id_col: str, prefix: str,
     key = f"_{prefix}zone_key"
     dim = zones.select(F.col(zone_key).alias(key),
                        *[F.col(src).alias(f"{prefix}{dst}") for src, dst in attrs.items()])
-    joined = trips.join(small_side(dim), trips[id_col] == dim[key], how)
+    joined = trips.join(dim, trips[id_col] == dim[key], how)
     return joined.drop(key)
 
 

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from cabmeter.functions.columns import (bucketize, concat_label, elapsed_hours, iso_year,
                                         minute_boundaries)
-from cabmeter.operators.transforms import attach_zone, recent_rows, small_side, top_k
+from cabmeter.operators.transforms import attach_zone, recent_rows, top_k
 
 
 def _day_bounds(day: str):
@@ -46,7 +46,7 @@ def top_destination_from_zone(trips: DataFrame, zones: DataFrame, ts: str, day:
     lookup counts as ``Unknown``.
     """
     pickup_ids = zones.where(F.col("Zone").ilike(pattern)).select(F.col("LocationID").alias("_pu"))
-    picked = trips.where(on_day(ts, day)).join(small_side(pickup_ids),
+    picked = trips.where(on_day(ts, day)).join(pickup_ids,
                                                F.col("PULocationID") == F.col("_pu"), "left_semi")
     named = attach_zone(picked, zones, "DOLocationID", "dropoff_", {"Zone": "zone"})
     counts = (named.groupBy(F.coalesce(F.col("dropoff_zone"), F.lit("Unknown")).alias("dropoff_zone"))
@@ -101,7 +101,7 @@ def largest_tips_from_zone(trips: DataFrame, zones: DataFrame, ts: str, zone_nam
     hi = F.timestamp_add("MONTH", F.lit(1), lo)
     ids = zones.where(F.col("Zone") == zone_name).select(F.col("LocationID").alias("_pu"))
     rows = (trips.where((F.col(ts) >= lo) & (F.col(ts) < hi))
-            .join(small_side(ids), F.col("PULocationID") == F.col("_pu"), "left_semi"))
+            .join(ids, F.col("PULocationID") == F.col("_pu"), "left_semi"))
     named = attach_zone(rows, zones, "DOLocationID", "dropoff_", {"Zone": "zone"})
     return named.select(F.col(ts).alias("pickup_datetime"), "dropoff_zone", "tip_amount")
 
@@ -120,7 +120,7 @@ def labelled_trips(trips: DataFrame, zones: DataFrame, pickup: str, dropoff: str
                           F.col("Zone").alias("pu_zone"))
         do = zones.select(F.col("LocationID").alias("_do"), F.col("Borough").alias("do_borough"),
                           F.col("Zone").alias("do_zone"))
-        named = (trips.crossJoin(small_side(pu)).crossJoin(small_side(do))
+        named = (trips.crossJoin(pu).crossJoin(do)
                  .where((F.col("PULocationID") == F.col("_pu")) & (F.col("DOLocationID") == F.col("_do"))))
     else:
         named = attach_zone(trips, zones, "PULocationID", "pu_", attrs, how=how)

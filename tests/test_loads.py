@@ -126,3 +126,28 @@ def test_load_target_registers_with_column_descriptions(spark, odd_dir):
     described = {r["col_name"]: r["comment"] for r in spark.sql("DESCRIBE TABLE green_tripdata_loaded").collect()}
     assert described["unique_row_id"].startswith("fingerprint")
     assert described["filename"].startswith("name of the monthly file")
+
+
+def test_partition_queries_read_a_stored_table(spark, odd_dir, tmp_path):
+    path = str(tmp_path / "by_day")
+    loads.write_partitioned_trips(spark, odd_dir, path)
+    df = loads.vendor_trip_count(spark, "unused", table_path=path)
+    assert df.first()[0] == loads.vendor_trip_count(spark, odd_dir).first()[0]
+
+
+def test_marts_read_stored_facts(spark, odd_dir, tmp_path):
+    from cabmeter.jobs import models
+
+    path = str(tmp_path / "facts")
+    models.trip_facts(spark, odd_dir).write.parquet(path)
+    stored = models.monthly_zone_revenue(spark, "unused", facts=path)
+    assert stored.exceptAll(models.monthly_zone_revenue(spark, odd_dir)).count() == 0
+
+
+def test_failing_records_match_the_report(spark, odd_dir):
+    from cabmeter.jobs import models
+
+    stored = models.staging_test_failures(spark, odd_dir)
+    counts = {(r["model"], r["test_name"]): r["count"] for r in stored.groupBy("model", "test_name").count().collect()}
+    report = {(r["model"], r["test_name"]): r["failures"] for r in models.staging_data_tests(spark, odd_dir).collect()}
+    assert counts == {test: n for test, n in report.items() if n}

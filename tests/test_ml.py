@@ -1,5 +1,6 @@
 """Tip model: planted coefficients, reloaded models, metric laws."""
 
+import math
 import random
 
 import duckdb
@@ -13,14 +14,14 @@ from cabmeter.ml import tips
 
 @pytest.fixture(scope="module")
 def planted(spark):
-    # Made-up trips whose tip is exactly 0.25 x fare + 0.5 x tolls + 1.
+    # Made-up trips whose tip is exactly 3 x log(1 + fare) + 0.5 x log(1 + tolls) + 1.
     rng = random.Random(3)
     rows = []
     for _ in range(400):
         fare = round(rng.uniform(3, 60), 2)
         tolls = rng.choice([0.0, 0.0, 5.76])
         rows.append((1, round(rng.uniform(0.3, 12), 2), "140", "236", "1", fare, tolls,
-                     round(0.25 * fare + 0.5 * tolls + 1.0, 6)))
+                     3 * math.log1p(fare) + 0.5 * math.log1p(tolls) + 1.0))
     schema = ("passenger_count int, trip_distance double, pulocationid string, dolocationid string, "
               "payment_type string, fare_amount double, tolls_amount double, tip_amount double")
     return spark.createDataFrame(rows, schema)
@@ -35,14 +36,14 @@ def test_recovers_planted_relation(spark, planted):
 
 def test_one_feature_slope_matches_sql(spark, planted):
     rows = planted.withColumn("tolls_amount", F.lit(0.0)).withColumn(
-        "tip_amount", F.col("fare_amount") * 0.2 + F.lit(0.7) + (F.col("trip_distance") * 0.0))
+        "tip_amount", F.log1p("fare_amount") * 0.2 + F.lit(0.7) + (F.col("trip_distance") * 0.0))
     model = tips.fit_tip_model(rows)
     scaler = [s for s in model.stages if hasattr(s, "std")][0]
     coef = model.stages[-1].coefficients.toArray()
     fare_slot = list(tips.NUMERIC).index("fare_amount")
     slope = coef[fare_slot] / scaler.std.toArray()[fare_slot]
     pdf = rows.select("fare_amount", "tip_amount").toPandas()
-    want = duckdb.sql("SELECT regr_slope(tip_amount, fare_amount) FROM pdf").fetchall()[0][0]
+    want = duckdb.sql("SELECT regr_slope(tip_amount, ln(1 + fare_amount)) FROM pdf").fetchall()[0][0]
     assert slope == pytest.approx(want, rel=1e-6)
 
 
@@ -150,3 +151,19 @@ def test_predictions_beat_the_train_mean(spark, sf_small):
     mae = scored.agg(F.avg(F.abs(F.col("tip_amount") - F.col("predicted_tip_amount")))).first()[0]
     base = held_out.agg(F.avg(F.abs(F.col("tip_amount") - F.lit(mean)))).first()[0]
     assert mae < base
+
+
+def test_numbers_are_not_cut_off_and_null_gets_the_mean(spark):
+    # Made-up trips: fares of 0, 20 and an absurd 100,000; one passenger count is missing.
+    rows = spark.createDataFrame(
+        [(1, 1.0, "1", "2", "1", 0.0, 0.0, 1.0), (3, 1.0, "1", "2", "1", 20.0, 0.0, 2.0),
+         (None, 1.0, "1", "2", "2", 100_000.0, 0.0, 3.0)],
+        "passenger_count int, trip_distance double, pulocationid string, dolocationid string, payment_type string, "
+        "fare_amount double, tolls_amount double, tip_amount double")
+    encoded = tips.encode(tips.fit_encoders(rows), rows).orderBy("fare_amount").collect()
+    fare, passengers = list(tips.NUMERIC).index("fare_amount"), list(tips.NUMERIC).index("passenger_count")
+    logs = [math.log1p(f) for f in (0.0, 20.0, 100_000.0)]
+    mean = sum(logs) / 3
+    spread = math.sqrt(sum((x - mean) ** 2 for x in logs) / 2)
+    assert [r["features"][fare] for r in encoded] == pytest.approx([(x - mean) / spread for x in logs])
+    assert encoded[2]["features"][passengers] == pytest.approx(0)

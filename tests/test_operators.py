@@ -65,7 +65,11 @@ def test_right_join_keeps_zones_without_trips(spark, odd_dir):
     with_empty = plans_reports.dropoffs_by_zone(trips, zones, include_empty_zones=True)
     named = zones.select("Borough", "Zone").distinct().count()
     assert with_empty.count() == named
-    assert with_empty.where(F.col("trips") == 0).count() >= 0
+    used = trips.select("DOLocationID").distinct()
+    idle = zones.join(used, zones["LocationID"] == used["DOLocationID"], "left_anti")
+    busy = zones.join(used, zones["LocationID"] == used["DOLocationID"], "left_semi").select("Borough", "Zone").distinct()
+    empty = idle.select("Borough", "Zone").distinct().exceptAll(busy.intersect(idle.select("Borough", "Zone")))
+    assert with_empty.where(F.col("trips") == 0).count() == empty.count()
     known = plans_reports.dropoffs_by_zone(trips, zones).where(F.col("dropoff_zone").isNotNull() |
                                                                 F.col("dropoff_borough").isNotNull())
     total_known = known.agg(F.sum("trips")).first()[0]
@@ -76,13 +80,17 @@ def test_jdbc_stream_sink_appends_each_batch_once(spark, tmp_path, odd_dir):
     from cabmeter.streaming import sinks, topics
 
     url = f"jdbc:derby:{tmp_path}/sinkdb;create=true"
-    events = topics.decode_hits(topics.read_topic_files(spark, odd_dir, "hit_topic.parquet"))
+    events = topics.decode_hits(topics.read_topic_files(spark, f"{odd_dir}/hit_topic.parquet"))
     for _ in range(2):
         q = sinks.jdbc_append_sink(events, url, "hits", str(tmp_path / "ck"))
         sinks.run_until_drained(q)
     from cabmeter.sources.jdbc import read_jdbc
 
+    other = sinks.jdbc_append_sink(events, url, "hits", str(tmp_path / "other"))
+    sinks.run_until_drained(other)
     stored = read_jdbc(spark, url, "hits")
+    assert stored.groupBy("job_id").count().select("count").distinct().count() == 1
+    stored = stored.where(F.col("job_id") == stored.first()["job_id"])
     batch = topics.decode_hits(read_table(spark, odd_dir, "hit_topic").withColumn("msg_key", F.lit(None)))
     assert stored.count() == batch.count()
 

@@ -2,6 +2,8 @@
 
 import datetime as dt
 
+import pytest
+from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
 from cabmeter.jobs import streams
@@ -78,7 +80,7 @@ def test_sessions_merge_events_exactly_one_gap_apart(spark, tmp_path):
     _write_topic(spark, folder, "a", [trip("2019-10-01 00:00:00"), trip("2019-10-01 00:05:00"),
                                       trip("2019-10-01 00:10:01")], 0)
     _write_topic(spark, folder, "b", [trip("2030-01-01 00:00:00", "9", "9")], 1)
-    sessions = streams.route_session_counts(spark, f"{folder}/topic", topic_glob="*.parquet",
+    sessions = streams.route_session_counts(spark, folder, topic=f"{folder}/topic", files_per_batch=1,
                                             folder=f"{folder}/job")
     got = _rows(sessions.where("pulocationid = 1").select("window_start", "window_end", "total_trips_in_session"))
     assert got == [(dt.datetime(2019, 10, 1, 0, 0), dt.datetime(2019, 10, 1, 0, 10), 2),
@@ -97,8 +99,8 @@ def test_late_event_past_a_closed_window_is_dropped(spark, tmp_path):
     _write_topic(spark, folder, "a", [hit(1, base + minute), hit(2, base + 2 * hour + minute)], 0)
     _write_topic(spark, folder, "b", [hit(3, base + 2 * hour + 3 * minute)], 1)
     _write_topic(spark, folder, "c", [hit(4, base + 2 * minute), hit(5, base + 2 * hour + 4 * minute)], 2)
-    got = streams.hourly_hit_counts(spark, f"{folder}/topic", delay="1 second", folder=f"{folder}/job",
-                                    topic_glob="*.parquet")
+    got = streams.hourly_hit_counts(spark, folder, delay="1 second", folder=f"{folder}/job",
+                                    topic=f"{folder}/topic", files_per_batch=1)
     counts = {r["event_hour"].hour: r["num_hits"] for r in got.collect()}
     assert counts == {0: 1, 2: 3}
 
@@ -136,3 +138,38 @@ def test_upsert_sink_compacts_to_latest_rows(spark, tmp_path):
     assert current == [("a", 3), ("b", 1), ("c", 5)]
     compacted = sinks.compact_upsert_table(spark, log, ["k"], str(tmp_path / "compact"))
     assert sorted((r["k"], r["v"]) for r in compacted.collect()) == current
+
+
+def test_topic_of_several_files_gives_the_rows_of_one(spark, odd_dir, tmp_path):
+    topic = read_table(spark, odd_dir, "hit_topic")
+    topic.repartition(5).write.parquet(f"{tmp_path}/hit_topic.parquet")
+    for job in (streams.hit_stream_copy, streams.hourly_hit_counts, streams.stream_read_from_timestamp):
+        assert _rows(job(spark, str(tmp_path))) == _rows(job(spark, odd_dir))
+
+
+def test_missing_topic_is_an_error(spark, tmp_path):
+    with pytest.raises(AnalysisException):
+        streams.hit_stream_copy(spark, str(tmp_path))
+
+
+def test_sessions_keep_late_trips_of_short_time_slices(spark, tmp_path):
+    # Made-up trip messages, one slice a file: the third is published after later trips were.
+    def trip(drop, pu="1", do="2"):
+        return ('{"lpep_dropoff_datetime": "%s", "PULocationID": "%s", "DOLocationID": "%s"}' % (drop, pu, do))
+    slices = [[trip("2019-10-01 00:00:00")], [trip("2019-10-01 01:50:00", "3")], [trip("2019-10-01 00:04:00")],
+              [trip("2019-10-01 02:30:00", "3")], [trip("2030-01-01 00:00:00", "9", "9")]]
+    for i, messages in enumerate(slices):
+        _write_topic(spark, str(tmp_path), f"s{i}", messages, i)
+    got = [streams.route_session_counts(spark, "", topic=f"{tmp_path}/topic", files_per_batch=n)
+           .where("pulocationid < 9").drop("batch_id") for n in (1, 100)]
+    assert _rows(got[0]) == _rows(got[1])
+    assert got[0].where("pulocationid = 1").first()["total_trips_in_session"] == 2
+
+
+def test_stream_stopped_halfway_goes_on_where_it_was(spark, tmp_path):
+    # Made-up test events: the second file arrives after the first run has ended.
+    hit = '{"test_data": %d, "event_timestamp": 1709510416623.25}'
+    for i in range(2):
+        _write_topic(spark, str(tmp_path), f"h{i}", [hit % i], i)
+        copied = streams.hit_stream_copy(spark, "", folder=f"{tmp_path}/job", topic=f"{tmp_path}/topic")
+        assert sorted(r["test_data"] for r in copied.collect()) == list(range(i + 1))
