@@ -16,7 +16,7 @@ from cabmeter.llm.rows import column, with_fields
 
 BLANK = "▁"  # how the vocabulary writes a blank
 ENCODED = "struct<ids: array<int>, starts: array<int>, ends: array<int>>"
-MEMO_UNITS = 250_000
+MEMO_UNITS = 400_000
 
 
 def message_fields(data: bytes) -> Iterator[tuple[int, int | bytes, bytes]]:
@@ -176,11 +176,10 @@ def encode_column(text: Column, model: bytes) -> Column:
     def encode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         encoder = Encoder(model)
         for batch in batches:
-            rows = []
             for at in range(0, len(batch), 256):
-                rows += encoder([t or "" for t in batch.slice(at, 256).to_pylist()])
-            yield pa.StructArray.from_arrays([_lists([r[i] for r in rows]) for i in range(3)],
-                                             ["ids", "starts", "ends"])
+                rows = list(encoder([t or "" for t in batch.slice(at, 256).to_pylist()]))
+                yield pa.StructArray.from_arrays([_lists([r[i] for r in rows]) for i in range(3)],
+                                                 ["ids", "starts", "ends"])
 
     return encode(text)
 
@@ -192,7 +191,9 @@ def decode_column(ids: Column, model: bytes) -> Column:
     def decode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         processor = sentencepiece.SentencePieceProcessor(model_proto=model)
         for batch in batches:
-            yield pa.array([processor.decode(row or []) for row in batch.to_pylist()], pa.string())
+            for at in range(0, len(batch), 256):
+                rows = batch.slice(at, 256).to_pylist()
+                yield pa.array([processor.decode(row or []) for row in rows], pa.string())
 
     return decode(ids)
 
