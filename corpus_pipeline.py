@@ -41,7 +41,8 @@ def drop_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def mask_credentials(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """All documents, with credentials in their text masked."""
-    return secrets.mask_secrets(secrets.find_secrets(docs)).select(docs.columns)
+    masked = secrets.mask_secrets(secrets.find_secrets(docs))
+    return masked.withColumn("n_chars", F.length("text").cast("long")).select(docs.columns)
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
