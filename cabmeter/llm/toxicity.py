@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import re
-from collections import Counter
 from collections.abc import Iterator
 from itertools import combinations
 
@@ -81,13 +80,14 @@ def summary(scores: np.ndarray) -> list[float]:
 
 def hinge_machine(x: np.ndarray, y: np.ndarray, steps: int = 150, keep: float = 1e-4) -> np.ndarray:
     """Weights of a linear machine with squared hinge loss, both classes counting alike."""
-    share = np.where(y > 0, 0.5 / max(1, (y > 0).sum()), 0.5 / max(1, (y <= 0).sum()))
-    weights, moved = np.zeros(x.shape[1]), np.zeros(x.shape[1])
-    rate = 0.5 / (np.linalg.norm(x * np.sqrt(share)[:, None], 2) ** 2 + keep)
+    share = np.where(y > 0, 0.5 / max(1, (y > 0).sum()), 0.5 / max(1, (y <= 0).sum())).astype(np.float32)
+    weights, moved = np.zeros(x.shape[1], np.float32), np.zeros(x.shape[1], np.float32)
+    spread = sum((x[i:i + 4096] * share[i:i + 4096, None]).T @ x[i:i + 4096] for i in range(0, len(x), 4096))
+    rate = np.float32(0.5 / (np.linalg.eigvalsh(spread)[-1] + keep))
     for step in range(steps):
-        ahead = weights + moved * step / (step + 3)
+        ahead = weights + moved * np.float32(step / (step + 3))
         loss = np.maximum(0, 1 - y * (x @ ahead))
-        new = ahead + rate * (2 * x.T @ (share * y * loss) - 2 * keep * ahead) / 2
+        new = ahead + rate * (x.T @ (share * y * loss) - np.float32(keep) * ahead)
         weights, moved = new, new - weights
     return weights
 
@@ -104,7 +104,7 @@ def logistic(x: np.ndarray, y: np.ndarray, keep: float = 1e-3) -> np.ndarray:
     return weights
 
 
-def fit_toxicity(texts: list[str], labels: np.ndarray, landmarks: int = 96) -> tuple[np.ndarray, np.ndarray]:
+def fit_toxicity(texts: list[str], labels: np.ndarray, landmarks: int = 64) -> tuple[np.ndarray, np.ndarray]:
     """Kernel weights by hashed subsequence, and the weights that turn a summary into a probability.
 
     Landmarks are the words that most favour either class.  Sentences, cut from
@@ -113,36 +113,36 @@ def fit_toxicity(texts: list[str], labels: np.ndarray, landmarks: int = 96) -> t
     Its weights are then carried back to subsequences, so scoring a text does
     not need the landmarks.
     """
-    bags = [words_of(t) for t in texts]
-    toxic, clean = Counter(), Counter()
+    number: dict[str, int] = {}
+    bags = [np.array([number.setdefault(w, len(number)) for w in words_of(t)], np.int32) for t in texts]
+    vocabulary = list(number)
+    del number
+    found = np.zeros((2, len(vocabulary)))
     for bag, label in zip(bags, labels):
-        (toxic if label else clean).update(set(bag))
-    many, few = max(1, int(labels.sum())), max(1, int((1 - labels).sum()))
-    lift = {w: (toxic[w] - many * clean[w] / few) / np.sqrt(toxic[w] + many * clean[w] / few + 1)
-            for w in toxic.keys() | clean.keys() if toxic[w] + clean[w] > 1}
-    ranked = sorted(lift, key=lambda w: (lift[w], w))
-    chosen = sorted({*ranked[-landmarks * 3 // 4:], *ranked[:landmarks // 4]})
-    if not chosen or not 0 < labels.sum() < len(labels):
+        found[int(label), np.unique(bag)] += 1
+    expected = found[0] * labels.sum() / max(1, len(labels) - labels.sum())
+    ranked = np.argsort((found[1] - expected) / np.sqrt(found[1] + expected + 1), kind="stable")
+    ranked = ranked[found.sum(axis=0)[ranked] > 1]
+    chosen = np.union1d(ranked[-(landmarks * 3 // 4):], ranked[:landmarks // 4])
+    if not len(chosen) or not 0 < labels.sum() < len(labels):
         return np.zeros(SLOTS, np.float32), np.append(np.zeros(5), np.log((labels.sum() + 1) / ((1 - labels).sum() + 1)))
-    features = kernel_rows(chosen)
+    features = kernel_rows([vocabulary[i] for i in chosen])
     values, vectors = np.linalg.eigh((features @ features.T).astype(float))
     good = values > 1e-6
-    basis = (vectors[:, good] / np.sqrt(values[good])).T @ features  # whitened landmarks
-    vocabulary = sorted({w for bag in bags for w in bag})
-    number = {w: i for i, w in enumerate(vocabulary)}
-    by_slot = np.ascontiguousarray(basis.T, np.float32)
-    mapped = np.concatenate([word_scores(vocabulary[i:i + 1000], by_slot) for i in range(0, len(vocabulary), 1000)])
-    rows, sides = [], []
-    for bag, label in zip(bags, labels):
-        at = np.array([number[w] for w in bag], int)
-        for i in range(0, len(at), WINDOW):
-            rows.append(mapped[at[i:i + WINDOW]].sum(axis=0))
-            sides.append(1.0 if label else -1.0)
-    weights = hinge_machine(np.array(rows), np.array(sides))
-    slots = (weights @ basis).astype(np.float32)
-    scores = word_scores(vocabulary, slots)
+    basis = (vectors[:, good] / np.sqrt(values[good])).T.astype(np.float32) @ features  # whitened landmarks
+    del features
+    by_slot = np.ascontiguousarray(basis.T)
+    mapped = np.empty((len(vocabulary), len(basis)), np.float32)
+    for i in range(0, len(vocabulary), 1000):
+        mapped[i:i + 1000] = word_scores(vocabulary[i:i + 1000], by_slot)
+    del by_slot
+    sentences = [np.add.reduceat(mapped[bag], np.arange(0, len(bag), WINDOW), axis=0) for bag in bags if len(bag)]
+    del mapped
+    sides = np.repeat([1.0 if label else -1.0 for bag, label in zip(bags, labels) if len(bag)], list(map(len, sentences)))
+    slots = hinge_machine(np.concatenate(sentences), sides.astype(np.float32)) @ basis
+    scores = np.concatenate([word_scores(vocabulary[i:i + 10_000], slots) for i in range(0, len(vocabulary), 10_000)])
     scale = np.quantile(np.abs(scores), 0.999) + 1e-9
-    summaries = np.array([summary(scores[[number[w] for w in bag]] / scale) for bag in bags])
+    summaries = np.array([summary(scores[bag] / scale) for bag in bags])
     return slots / np.float32(scale), logistic(summaries, labels)
 
 
