@@ -51,7 +51,7 @@ def top_destination_from_zone(spark: SparkSession, data_dir: str, day: str = "20
 
 
 TOP_DESTINATION_FROM_ZONE_SQL = """
-SELECT coalesce(d.Zone, 'Unknown') AS dropoff_zone, count(*) AS trips
+SELECT CASE WHEN d.LocationID IS NULL THEN 'Unknown' ELSE d.Zone END AS dropoff_zone, count(*) AS trips
 FROM yellow_trips t
 JOIN taxi_zones p ON t.PULocationID = p.LocationID
 LEFT JOIN taxi_zones d ON t.DOLocationID = d.LocationID

@@ -51,8 +51,8 @@ def attach_zone(trips: DataFrame, zones: DataFrame, id_col: str, prefix: str,
     """Join one role (pickup or drop-off) of the zone dimension.
 
     ``attrs`` maps zone columns to their names in the output, prefixed by
-    ``prefix``.  The zone table is checked for size and broadcast, so the
-    trip side is never shuffled for this join.
+    ``prefix``.  Spark broadcasts a small zone table, so the trip side is not
+    shuffled for this join.
     """
     key = f"_{prefix}zone_key"
     dim = zones.select(F.col(zone_key).alias(key),

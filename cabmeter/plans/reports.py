@@ -43,13 +43,14 @@ def top_destination_from_zone(trips: DataFrame, zones: DataFrame, ts: str, day:
     """Commonest drop-off zone of trips picked up on ``day`` in zones matching ``pattern``.
 
     The pattern is a case-insensitive LIKE; a drop-off id missing from the
-    lookup counts as ``Unknown``.
+    lookup counts as ``Unknown``, while a known zone without a name stays NULL.
     """
     pickup_ids = zones.where(F.col("Zone").ilike(pattern)).select(F.col("LocationID").alias("_pu"))
     picked = trips.where(on_day(ts, day)).join(pickup_ids,
                                                F.col("PULocationID") == F.col("_pu"), "left_semi")
-    named = attach_zone(picked, zones, "DOLocationID", "dropoff_", {"Zone": "zone"})
-    counts = (named.groupBy(F.coalesce(F.col("dropoff_zone"), F.lit("Unknown")).alias("dropoff_zone"))
+    named = attach_zone(picked, zones, "DOLocationID", "dropoff_", {"Zone": "zone", "LocationID": "id"})
+    name = F.when(F.col("dropoff_id").isNull(), "Unknown").otherwise(F.col("dropoff_zone"))
+    counts = (named.groupBy(name.alias("dropoff_zone"))
               .agg(F.count(F.lit(1)).alias("trips")))
     return top_k(counts, [F.col("trips").desc(), F.col("dropoff_zone").asc()], 1)
 

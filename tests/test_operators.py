@@ -102,3 +102,13 @@ def test_command_line_runner_writes_a_job_result(spark, odd_dir, tmp_path):
     out = str(tmp_path / "out")
     main(["reports.trips_on_day", odd_dir, "--param", "day=2019-10-15", "--out", out])
     assert spark.read.parquet(out).first()["trips"] == reports.trips_on_day(spark, odd_dir, "2019-10-15").first()[0]
+
+
+def test_unnamed_zone_is_not_unknown(spark):
+    # Made-up zones and trips: zone 2 has no name, and 9 is no zone.
+    zones = spark.createDataFrame([(1, "Park"), (2, None)], "LocationID int, Zone string")
+    trips = spark.createDataFrame([(1, 2), (1, 2), (1, 9)], "PULocationID int, DOLocationID int").withColumn(
+        "at", F.lit("2019-01-14 10:00:00").cast("timestamp"))
+    assert tuple(plans_reports.top_destination_from_zone(trips, zones, "at", "2019-01-14").first()) == (None, 2)
+    mostly = trips.union(trips.where("DOLocationID = 9")).union(trips.where("DOLocationID = 9"))
+    assert tuple(plans_reports.top_destination_from_zone(mostly, zones, "at", "2019-01-14").first()) == ("Unknown", 3)
