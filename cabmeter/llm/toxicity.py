@@ -16,7 +16,7 @@ from cabmeter.llm.rows import column, with_fields
 ORDER = 3  # characters of a subsequence
 SPAN = 5  # characters that a subsequence may stretch over
 DECAY = 0.6  # weight of each character skipped
-SLOTS = 1 << 17
+SLOTS = 1 << 16
 WINDOW = 12  # words of a sentence
 MEMO_WORDS = 400_000
 PATTERNS = [(0, *rest) for rest in combinations(range(1, SPAN), ORDER - 1)]
@@ -44,7 +44,7 @@ def subsequences(words: list[str]) -> Iterator[tuple[np.ndarray, np.ndarray, flo
             mixed = np.zeros(len(inside), np.uint64)
             for step in pattern:
                 mixed = (mixed + flat[inside + step]) * np.uint64(0x9E3779B97F4A7C15)
-            yield owner[inside], (mixed >> np.uint64(47)).astype(np.int64), DECAY ** (pattern[-1] + 1 - ORDER)
+            yield owner[inside], (mixed >> np.uint64(48)).astype(np.int64), DECAY ** (pattern[-1] + 1 - ORDER)
 
 
 def word_scores(words: list[str], weights: np.ndarray) -> np.ndarray:
@@ -104,11 +104,12 @@ def logistic(x: np.ndarray, y: np.ndarray, keep: float = 1e-3) -> np.ndarray:
     return weights
 
 
-def fit_toxicity(texts: list[str], labels: np.ndarray, landmarks: int = 64) -> tuple[np.ndarray, np.ndarray]:
+def fit_toxicity(texts: list[str], labels: np.ndarray, landmarks: int = 192) -> tuple[np.ndarray, np.ndarray]:
     """Kernel weights by hashed subsequence, and the weights that turn a summary into a probability.
 
-    Landmarks are the words that most favour either class.  Sentences, cut from
-    the labelled texts, are mapped to their kernels with the landmarks, whitened
+    Landmarks are the words that most favour either class.  Most sentences of a
+    toxic document are clean, so only those with a toxic landmark are taken for
+    toxic.  Sentences, cut from the labelled texts, are mapped to their kernels with the landmarks, whitened
     by the landmarks' own kernel; the support vector machine is linear there.
     Its weights are then carried back to subsequences, so scoring a text does
     not need the landmarks.
@@ -138,8 +139,13 @@ def fit_toxicity(texts: list[str], labels: np.ndarray, landmarks: int = 64) -> t
     del by_slot
     sentences = [np.add.reduceat(mapped[bag], np.arange(0, len(bag), WINDOW), axis=0) for bag in bags if len(bag)]
     del mapped
+    insulting = np.zeros(len(vocabulary), bool)
+    insulting[ranked[-(landmarks * 3 // 4):]] = True
+    telling = np.concatenate([np.logical_or.reduceat(insulting[bag], np.arange(0, len(bag), WINDOW))
+                              for bag in bags if len(bag)])
     sides = np.repeat([1.0 if label else -1.0 for bag, label in zip(bags, labels) if len(bag)], list(map(len, sentences)))
-    slots = hinge_machine(np.concatenate(sentences), sides.astype(np.float32)) @ basis
+    kept = telling | (sides < 0)
+    slots = hinge_machine(np.concatenate(sentences)[kept], sides[kept].astype(np.float32)) @ basis
     scores = np.concatenate([word_scores(vocabulary[i:i + 10_000], slots) for i in range(0, len(vocabulary), 10_000)])
     scale = np.quantile(np.abs(scores), 0.999) + 1e-9
     summaries = np.array([summary(scores[bag] / scale) for bag in bags])
