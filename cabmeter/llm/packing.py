@@ -5,6 +5,7 @@ from __future__ import annotations
 import json
 import re
 import zlib
+from bisect import bisect_left, bisect_right
 from collections import Counter
 from collections.abc import Iterator
 
@@ -88,17 +89,19 @@ def piece_column(text: Column, tokenizer: str, end_id: int, capacity: int) -> Co
     return pieces(text)
 
 
-def fill(left: Counter, room: int) -> Counter:
+def fill(left: Counter, room: int, rising: list[int] | None = None) -> Counter:
     """Take from the multiset ``left`` the lengths whose sum comes closest to ``room`` without exceeding it.
 
     Bit s of ``reach`` says that some choice among the lengths seen so far adds
     up to s.  Lengths come in falling order, their counts in powers of two, and
     the search ends when the sum ``room`` is reached.  Walking the steps back
-    gives the counts chosen.
+    gives the counts chosen.  ``rising`` holds the lengths in order, if known.
     """
     reach, steps = 1, []
     within = (1 << room + 1) - 1
-    for length in sorted((n for n in left if n <= room), reverse=True):
+    rising = sorted(left) if rising is None else rising
+    for at in range(bisect_right(rising, room) - 1, -1, -1):
+        length = rising[at]
         count, bundle = min(left[length], room // length), 1
         while count:
             bundle = min(bundle, count)
@@ -122,20 +125,21 @@ def pack(lengths: np.ndarray, capacity: int) -> tuple[np.ndarray, np.ndarray]:
     for i in order[::-1].tolist():
         waiting.setdefault(int(lengths[i]), []).append(i)
     left = Counter({length: len(rows) for length, rows in waiting.items()})
+    rising = sorted(left)
     sequence, offset = np.empty(len(lengths), np.int64), np.empty(len(lengths), np.int64)
     number = 0
     for first in order.tolist():
         length = int(lengths[first])
         if not left[length] or waiting[length][-1] != first:
             continue  # taken into an earlier sequence
-        chosen = Counter({length: 1})
-        left -= chosen
-        if length < capacity:
-            rest = fill(left, capacity - length)
-            left -= rest
-            chosen += rest
+        left[length] -= 1
+        chosen = fill(left, capacity - length, rising) if length < capacity else Counter()
+        left.subtract(chosen)
+        chosen[length] += 1
         at = 0
         for size in sorted(chosen, reverse=True):
+            if not left[size]:
+                rising.pop(bisect_left(rising, size))
             for _ in range(chosen[size]):
                 row = waiting[size].pop()
                 sequence[row], offset[row] = number, at
