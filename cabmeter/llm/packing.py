@@ -167,7 +167,7 @@ def pack_documents(docs: DataFrame, tokenizer_file: str, end_id: int = 2, capaci
         tokenizer = json.dumps(json.load(file))
     fields = ["start", "length", "ids_crc32", "doc_tokens"]
     cut = docs.select(column(key).alias("key"), piece_column(column(text), tokenizer, end_id, capacity).alias(MADE))
-    cut = stored(cut.select("key", F.explode(MADE).alias(MADE)).select("key", *[F.col(MADE)[f].alias(f) for f in fields]),
+    cut = stored(cut.select("key", F.explode_outer(MADE).alias(MADE)).select("key", *[F.col(MADE)[f].alias(f) for f in fields]),
                  "packing")
     total = cut.agg(F.sum("length")).first()[0] or 0
     groups = -(-total // group_tokens) or 1
