@@ -14,6 +14,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cabmeter.llm.rows import stored
+
 BATCH_BYTES = 8 << 20
 RECORD_END = "\r\n\r\n"
 RECORD = pa.schema([(name, pa.string()) for name in ("record_id", "warc_type", "target_uri", "date", "content_type")]
@@ -139,7 +141,8 @@ def mark_revisits(records: DataFrame, prefer: Column, least_bytes: int = 0) -> D
     digests are compared, so copies are found without moving their payloads.
     """
     asked = records.where((F.col("warc_type") == "response") & (F.col("payload_bytes") >= least_bytes))
-    heads = asked.select("payload_digest", "payload_bytes", F.struct(prefer.alias("prefer"), "record_id").alias("head"))
+    heads = stored(asked.select("payload_digest", "payload_bytes", F.struct(prefer.alias("prefer"), "record_id").alias("head")),
+                   "payloads")
     kept = heads.groupBy("payload_digest", "payload_bytes").agg(F.max("head").alias("kept"), F.count("*").alias("n"))
     copies = heads.join(kept.where("n > 1"), ["payload_digest", "payload_bytes"]).where("head.record_id != kept.record_id")
     copies = copies.select(F.col("head.record_id").alias("record_id"), F.col("kept.record_id").alias("original"))
