@@ -19,10 +19,15 @@ ASSIGN = re.compile(r"""(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x2
                     re.IGNORECASE | re.ASCII)
 ACCESS = re.compile("AKIA[A-Z0-9]{16,}")
 HEX = re.compile("[0-9a-f]{24,}")
+NAMES = r"""(?:passphrase|passcode|password|passwd|pwd|secret|token|api[ _-]?key|access[ _-]?key|private[ _-]?key|""" \
+        r"""credentials?|bearer|authorization)\b["']?"""
+GAP = r"""(?:\s*(?::=|=>|[:=])\s*|\s+is\s+|\s+)["'`]?"""
+VALUE = r"""([^\s"'`<>,;]{6,})"""
 #: A word that announces a credential, at most a few characters between, and the value.
-CONTEXT = re.compile(r"""(?:passphrase|passcode|password|passwd|pwd|secret|token|api[ _-]?key|access[ _-]?key|private[ _-]?key|"""
-                     r"""credentials?|bearer|authorization)\b["']?(?:\s*(?::=|=>|[:=])\s*|\s+is\s+|\s+)["'`]?([^\s"'`<>,;]{6,})""",
-                     re.IGNORECASE | re.ASCII)
+CONTEXT = re.compile(NAMES + GAP + VALUE, re.IGNORECASE | re.ASCII)
+#: The same with the name of a scheme before the value, as in "Authorization: Basic ...".
+SCHEME = re.compile(r"""authorization["']?""" + GAP + r"[a-z][a-z0-9_-]*\s+" + VALUE, re.IGNORECASE | re.ASCII)
+NAME_SIZE = 16  # no announcing word is longer, with the sign after it
 CONTEXT_STEMS = (b"pass", b"pwd", b"secret", b"token", b"key", b"credential", b"bearer", b"authorization")
 ASSIGN_STEMS = (b"passw", b"secret", b"token", b"api")
 
@@ -31,7 +36,8 @@ PASSWORD_WORDS = """password love admin welcome monkey dragon master login princ
 superman batman michael jordan summer winter spring autumn secret freedom whatever trust hello test guest root user
 default changeme example sample dummy required optional string value token key your none null true false reset
 access private public server computer internet flower cookie cheese pepper ginger tiger eagle falcon hunter ranger
-soccer hockey killer star moon angel baby charlie thomas robert daniel george london paris berlin""".split()
+soccer hockey killer star moon angel baby charlie thomas robert daniel george london paris berlin
+bearer basic digest negotiate authorization credential credentials passphrase passcode passwd""".split()
 RANK = {word: rank for rank, word in enumerate(PASSWORD_WORDS, 1)}
 LONGEST_WORD = max(map(len, PASSWORD_WORDS))
 WALKS = ("1234567890", "qwertyuiop", "asdfghjkl", "zxcvbnm", "abcdefghijklmnopqrstuvwxyz", "1qaz2wsx3edc4rfv")
@@ -93,6 +99,23 @@ def guess_cost(value: str) -> float:
     return least[-1]
 
 
+def announced(text: str) -> Iterator[tuple[int, int]]:
+    """Spans of the values in a credential context.
+
+    A value can end in the word that announces the next one ("the secret password
+    is ..."), so the search goes on inside it.
+    """
+    at = judged = 0
+    while match := CONTEXT.search(text, at):
+        start, end = match.span(1)
+        if end > judged:
+            yield start, end
+            judged = end
+        at = max(start, end - NAME_SIZE)
+    for match in SCHEME.finditer(text):
+        yield match.span(1)
+
+
 def find_spans(text: str, least_guesses: float) -> list[tuple[str, int, int, float | None]]:
     """(kind, start, end, log10 guesses) of all secrets by start, then kind; offsets count code points."""
     low = text.encode().lower()
@@ -104,12 +127,12 @@ def find_spans(text: str, least_guesses: float) -> list[tuple[str, int, int, flo
     found += [("hex", *m.span(), None) for m in HEX.finditer(text)]
     if any(stem in low for stem in CONTEXT_STEMS):
         known = [(start, end) for _, start, end, _ in found]
-        for match in CONTEXT.finditer(text):
-            start, end = match.span(1)
+        for start, end in announced(text):
             if not any(a < end and start < b for a, b in known):
-                cost = guess_cost(match[1])
+                cost = guess_cost(text[start:end])
                 if cost >= least_guesses:
                     found.append(("guess", start, end, cost))
+                    known.append((start, end))
     return sorted(found, key=lambda span: (span[1], KINDS.index(span[0])))
 
 
