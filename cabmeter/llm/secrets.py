@@ -4,9 +4,11 @@ from __future__ import annotations
 
 import math
 import re
-from collections.abc import Iterator
+from collections import Counter
+from collections.abc import Iterator, Mapping
 
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -28,8 +30,8 @@ CONTEXT = re.compile(NAMES + GAP + VALUE, re.IGNORECASE | re.ASCII)
 #: The same with the name of a scheme before the value, as in "Authorization: Basic ...".
 SCHEME = re.compile(r"""authorization["']?""" + GAP + r"[a-z][a-z0-9_-]*\s+" + VALUE, re.IGNORECASE | re.ASCII)
 NAME_SIZE = 16  # no announcing word is longer, with the sign after it
-CONTEXT_STEMS = (b"pass", b"pwd", b"secret", b"token", b"key", b"credential", b"bearer", b"authorization")
-ASSIGN_STEMS = (b"passw", b"secret", b"token", b"api")
+CONTEXT_STEMS = ("pass", "pwd", "secret", "token", "key", "credential", "bearer", "authorization")
+ASSIGN_STEMS = ("passw", "secret", "token", "api")
 
 #: Words that people build passwords from, commonest first.
 PASSWORD_WORDS = """password love admin welcome monkey dragon master login princess sunshine shadow football baseball
@@ -39,7 +41,11 @@ access private public server computer internet flower cookie cheese pepper ginge
 soccer hockey killer star moon angel baby charlie thomas robert daniel george london paris berlin
 bearer basic digest negotiate authorization credential credentials passphrase passcode passwd""".split()
 RANK = {word: rank for rank, word in enumerate(PASSWORD_WORDS, 1)}
-LONGEST_WORD = max(map(len, PASSWORD_WORDS))
+LONGEST_WORD = 32
+WORD = re.compile(r"[^\W\d_]{3,}")
+#: A credential context whose sign or "is" declares a value; what stands there is no evidence for an ordinary word.
+DECLARED = re.compile(NAMES + r"""(?:\s*(?::=|=>|[:=])\s*|\s+is\s+)["'`]?[^\s"'`<>,;]+""", re.IGNORECASE | re.ASCII)
+MEMO_WORDS = 400_000
 WALKS = ("1234567890", "qwertyuiop", "asdfghjkl", "zxcvbnm", "abcdefghijklmnopqrstuvwxyz", "1qaz2wsx3edc4rfv")
 LEET = str.maketrans("013457@$", "oleastas")
 DATE = re.compile(r"(?:19|20)\d\d([-/._]?)(?:0[1-9]|1[0-2])\1(?:0[1-9]|[12]\d|3[01])"
@@ -49,14 +55,14 @@ JOIN = 1.0  # log10 guesses for finding out that one more part follows
 PART = 256
 
 
-def parts_of(value: str) -> Iterator[tuple[int, int, float]]:
+def parts_of(value: str, ranks: Mapping[str, int] = RANK) -> Iterator[tuple[int, int, float]]:
     """Spans (start, end) of ``value`` that follow a pattern, with the log10 of the guesses each takes."""
     low, plain = value.lower(), value.lower().translate(LEET)
     for i in range(len(value)):
         for j in range(i + 3, min(len(value), i + LONGEST_WORD) + 1):
-            rank = RANK.get(low[i:j]) or RANK.get(plain[i:j])
+            rank = ranks.get(low[i:j]) or ranks.get(plain[i:j])
             if rank:
-                changed = (value[i:j] != low[i:j]) + (low[i:j] not in RANK)
+                changed = (value[i:j] != low[i:j]) + (low[i:j] not in ranks)
                 yield i, j, math.log10(rank + 1) + 0.5 * changed
         for row in WALKS:
             for line in (row, row[::-1]):
@@ -72,24 +78,25 @@ def parts_of(value: str) -> Iterator[tuple[int, int, float]]:
             yield i, date.end(), 2.1 if date.end() - i == 4 else 4.6
         repeat = REPEAT.match(value, i)
         if repeat and len(repeat[0]) > 2:
-            yield i, repeat.end(), guess_cost(repeat[1]) + math.log10(len(repeat[0]) / len(repeat[1]))
+            yield i, repeat.end(), guess_cost(repeat[1], ranks) + math.log10(len(repeat[0]) / len(repeat[1]))
 
 
-def guess_cost(value: str) -> float:
+def guess_cost(value: str, ranks: Mapping[str, int] = RANK) -> float:
     """Log10 of the guesses that the cheapest way of building ``value`` takes.
 
     Dynamic programming over positions: each prefix is reached from a shorter one
     by a word, date, repeat or keyboard walk, or by one more character tried by
-    brute force.  Values over 256 characters are judged in parts of that length.
+    brute force.  ``ranks`` holds the known words, 1 for the first to try.  Values
+    over 256 characters are judged in parts of that length.
     """
     if len(value) > PART:
-        return sum(guess_cost(value[i:i + PART]) for i in range(0, len(value), PART))
+        return sum(guess_cost(value[i:i + PART], ranks) for i in range(0, len(value), PART))
     letters = (10 if value.isdigit() else 16 if re.fullmatch("[0-9a-f]+", value) else 36 if value.isalnum()
                and value.lower() == value else 62 if value.isalnum() else 90)
     each = math.log10(letters)
     by_end: dict[int, list[tuple[int, float]]] = {}
     if len(value) > 1:
-        for start, end, cost in parts_of(value):
+        for start, end, cost in parts_of(value, ranks):
             if end - start < len(value) or cost < each * len(value):
                 by_end.setdefault(end, []).append((start, cost))
     least = [0.0]
@@ -116,12 +123,40 @@ def announced(text: str) -> Iterator[tuple[int, int]]:
         yield match.span(1)
 
 
-def find_spans(text: str, least_guesses: float) -> list[tuple[str, int, int, float | None]]:
+def corpus_ranks(docs: DataFrame, text: str, least_documents: int) -> dict[str, int]:
+    """Ranks of words by the number of documents that hold them, together with those of ``PASSWORD_WORDS``.
+
+    Words are runs of 3 to 32 letters, in lower case.  Those in fewer than
+    ``least_documents`` documents are left out: they can be credentials themselves.
+    """
+    schema = pa.schema([("word", pa.string()), ("n", pa.int64())])
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        seen: Counter[str] = Counter()
+        for batch in batches:
+            for value in batch["text"]:
+                low = (value.as_py() or "").lower()
+                if any(stem in low for stem in CONTEXT_STEMS):
+                    low = DECLARED.sub(" ", low)
+                seen.update({word for word in WORD.findall(low) if len(word) <= LONGEST_WORD})
+                if len(seen) > MEMO_WORDS:
+                    yield pa.record_batch([pa.array(seen.keys(), pa.string()), pa.array(seen.values(), pa.int64())], schema=schema)
+                    seen.clear()
+        yield pa.record_batch([pa.array(seen.keys(), pa.string()), pa.array(seen.values(), pa.int64())], schema=schema)
+
+    counts = docs.select(column(text).alias("text")).mapInArrow(count, "word string, n long").groupBy("word").agg(
+        F.sum("n").alias("n")).where(F.col("n") >= least_documents).toPandas()
+    words = counts.sort_values(["n", "word"], ascending=[False, True])["word"]
+    ranks = {word: rank for rank, word in enumerate(words, 1)}
+    return ranks | {word: min(rank, ranks.get(word, rank)) for word, rank in RANK.items()}
+
+
+def find_spans(text: str, least_guesses: float, ranks: Mapping[str, int] = RANK) -> list[tuple[str, int, int, float | None]]:
     """(kind, start, end, log10 guesses) of all secrets by start, then kind; offsets count code points."""
-    low = text.encode().lower()
+    low = text.lower()
     found: list[tuple[str, int, int, float | None]] = []
     if any(stem in low for stem in ASSIGN_STEMS):
-        found += [("assign", *m.span(), guess_cost(m[2])) for m in ASSIGN.finditer(text) if len(m[2]) > 5]
+        found += [("assign", *m.span(), guess_cost(m[2], ranks)) for m in ASSIGN.finditer(text) if len(m[2]) > 5]
     if "AKIA" in text:
         found += [("access", *m.span(), None) for m in ACCESS.finditer(text)]
     found += [("hex", *m.span(), None) for m in HEX.finditer(text)]
@@ -129,35 +164,38 @@ def find_spans(text: str, least_guesses: float) -> list[tuple[str, int, int, flo
         known = [(start, end) for _, start, end, _ in found]
         for start, end in announced(text):
             if not any(a < end and start < b for a, b in known):
-                cost = guess_cost(text[start:end])
+                cost = guess_cost(text[start:end], ranks)
                 if cost >= least_guesses:
                     found.append(("guess", start, end, cost))
                     known.append((start, end))
     return sorted(found, key=lambda span: (span[1], KINDS.index(span[0])))
 
 
-def spans_column(text: Column, least_guesses: float) -> Column:
+def spans_column(text: Column, least_guesses: float, ranks: Broadcast) -> Column:
     @F.arrow_udf(SPANS)
     def spans(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         kind = pa.list_(pa.struct([("kind", pa.string()), ("start", pa.int64()), ("end", pa.int64()),
                                    ("guesses", pa.float64())]))
         for batch in batches:
             yield pa.array([[dict(zip(("kind", "start", "end", "guesses"), span))
-                             for span in find_spans(t.as_py() or "", least_guesses)] for t in batch], kind)
+                             for span in find_spans(t.as_py() or "", least_guesses, ranks.value)] for t in batch], kind)
 
     return spans(text)
 
 
-def find_secrets(docs: DataFrame, text: str = "text", least_guesses: float = 8.0) -> DataFrame:
+def find_secrets(docs: DataFrame, text: str = "text", least_guesses: float = 8.0, least_documents: int = 5) -> DataFrame:
     """Add ``secrets`` to ``docs``: kind, start, end (code points) and log10 guesses of each credential.
 
     Kinds: ``assign`` (a password, secret, token or API key with its value),
     ``access`` (an access key id), ``hex`` (24 or more hex digits) and ``guess``:
     another value in a credential context that takes at least
     10**``least_guesses`` guesses, so that ordinary words after "password" stay.
+    Ordinary are words that ``least_documents`` or more of ``docs`` hold; they are
+    counted when this is called.
     NULL and empty texts have none.  A column called ``secrets`` gives way.
     """
-    return with_fields(docs, F.struct(spans_column(column(text), least_guesses).alias("secrets")), ["secrets"])
+    ranks = docs.sparkSession.sparkContext.broadcast(corpus_ranks(docs, text, least_documents))
+    return with_fields(docs, F.struct(spans_column(column(text), least_guesses, ranks).alias("secrets")), ["secrets"])
 
 
 def mask_secrets(docs: DataFrame, text: str = "text", secrets: str = "secrets", mask: str = "[secret]") -> DataFrame:
