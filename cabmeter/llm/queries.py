@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cabmeter.llm import mixing, neighbours, packing, pieces, quality, secrets, simhash, toxicity
+from cabmeter.llm import alignment, mixing, neighbours, overlap, packing, pieces, quality, secrets, simhash, toxicity
 from cabmeter.llm.labelled import fold, labelled_sample
 from cabmeter.sources.tables import read_table
 
@@ -90,3 +90,17 @@ def document_likelihoods(spark: SparkSession, data_dir: str) -> DataFrame:
     scored = mixing.score_documents(docs.withColumn("held_out", held), ~F.col("held_out"), tuning)
     return scored.select("doc_id", "held_out", "n_tokens", "n_known", "train_tokens", "base_score", "score",
                          "bits_per_byte")
+
+
+def aligned_tokens(spark: SparkSession, data_dir: str, byte_tokenizer: str | None = None,
+                   piece_model: str | None = None) -> DataFrame:
+    """How the tokens of two vocabularies line up in every document."""
+    docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
+    return alignment.align_tokenizers(docs, byte_tokenizer or tokenizer_file("byte_bpe_50k.json"),
+                                      piece_model or tokenizer_file("piece_bpe_32k.model"))
+
+
+def overlapping_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The smallest doc_id among the documents that share four fifths of their five-word runs, over any chain."""
+    docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
+    return overlap.overlapping_documents(docs, words=5)
