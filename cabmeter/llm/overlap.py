@@ -2,32 +2,24 @@
 
 from __future__ import annotations
 
+from bisect import bisect_left
 from collections.abc import Iterator
 from fractions import Fraction
 
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cabmeter.llm.components import connected_components
-from cabmeter.llm.rows import column, stored, with_fields
+from cabmeter.llm.rows import column, stored
 
-GROWTH = 4  # a size band ends at this many times its smallest size
-SINGLE = 256  # sets of bands up to this size have a cell for each shingle
+LARGEST = [int(4 * 1.5**band) for band in range(60)]  # set in each size band
 BITS = 4096  # of the sketch that filters pairs before they are compared
-MEMO_WORDS = 500_000
-SKETCHES = "struct<size: long, id: long, cells: array<long>, bands: array<int>>"
-SETS = "struct<id: long, hashes: array<long>, cells: array<long>, bands: array<int>>"
-
-
-class WordHashes(dict):
-    """64-bit hashes of words, worked out once for each word."""
-
-    def __missing__(self, word: bytes) -> int:
-        found = self[word] = xxhash.xxh64_intdigest(word)
-        return found
+ODD = 0x9E3779B97F4A7C15
+SETS = "struct<size: long, id: long, cells: array<long>, sets: array<long>, a: array<long>, b: array<long>>"
+LINKS = "a long, b long"
 
 
 def mix(values: np.ndarray) -> np.ndarray:
@@ -37,89 +29,139 @@ def mix(values: np.ndarray) -> np.ndarray:
     return values ^ values >> np.uint64(33)
 
 
-def shingles(text: str | None, words: int, known: WordHashes) -> np.ndarray:
+def distinct(values: np.ndarray) -> np.ndarray:
+    """The distinct values in rising order."""
+    values = np.sort(values)
+    return values[np.append(True, values[1:] != values[:-1])] if len(values) else values
+
+
+def shingles(text: str | None, words: int) -> np.ndarray:
     """Sorted distinct hashes of all runs of ``words`` words; of the whole sequence if it is shorter.
 
     Words are separated by ASCII white space and A-Z are lower-cased.
     """
     tokens = (text or "").encode().lower().split()
-    if len(known) > MEMO_WORDS:
-        known.clear()
-    hashes = np.fromiter(map(known.__getitem__, tokens), np.uint64, len(tokens))
+    hashes = np.fromiter(map(xxhash.xxh64_intdigest, tokens), np.uint64, len(tokens))
     run = min(words, len(tokens))
     if not run:
         return hashes
-    total = np.full(len(tokens) - run + 1, run, np.uint64)
-    for i in range(run):
-        total = mix(total + hashes[i:i + len(total)])
-    return np.unique(total)
+    return distinct(np.convolve(hashes, np.array([pow(ODD, i + 1, 1 << 64) for i in range(run)], np.uint64), "valid"))
 
 
-def bands_of(size: int, share: Fraction) -> list[int]:
-    """Bands in which a set of this size meets all sets that can be similar to it."""
-    reach = [size, int(size / share)]
-    return sorted({next(b for b in range(64) if n < GROWTH ** (b + 1)) for n in reach})
+def set_id(hashes: np.ndarray) -> int:
+    return xxhash.xxh64_intdigest(hashes.tobytes()) - (1 << 63)
 
 
-def cells(hashes: np.ndarray, band: int, share: Fraction) -> np.ndarray:
-    """Parity sketch of a set: the non-empty cells, each as one value that names the cell too.
+def cells(hashes: np.ndarray, share: Fraction) -> np.ndarray:
+    """Cells of a set's parity sketches, of which similar but different sets have one in common.
 
-    A shingle falls in one cell, and the XOR of all hashes in a cell is its
-    value.  So the number of cells in which two sketches differ is at most the
-    number of shingles that only one of the sets has.
+    A sketch is cut into cells.  Each shingle falls in one cell and flips the
+    bits of its hash there, so two sketches differ in no more cells than the
+    sets have shingles of their own.  With more filled cells than that, one must
+    be equal, also if each set takes only the fullest ones, which unlike sets
+    hardly ever share.  A set that fills too few cells takes part with a finer
+    sketch too.  Sketches are made for each band of sizes in which the set can
+    meet similar ones.
+    """
+    size, found = len(hashes), []
+    apart = (1 - share) / (1 + share)
+    for band in sorted({bisect_left(LARGEST, n) for n in (size, int(size / share))}):
+        most = int((size + LARGEST[band]) * apart)  # shingles that only one of two similar sets has
+        count, salt = 5 * int(2 * LARGEST[band] * apart) // 4 + 1, band
+        while most:
+            cell = (hashes >> np.uint64(32)) * np.uint64(count) >> np.uint64(32)
+            starts = np.flatnonzero(np.append(True, cell[1:] != cell[:-1]))
+            values = mix(mix(np.bitwise_xor.reduceat(hashes, starts)) + cell[starts] * np.uint64(4096) + np.uint64(salt))
+            fullest = np.lexsort((values, -np.diff(np.append(starts, size))))
+            found.append(values[fullest[:most + 1]])
+            if len(values) > most:
+                break
+            count, salt = 2 * count, salt + len(LARGEST)
+    return np.concatenate([hashes[:0], *found])
+
+
+def first_partners(values: np.ndarray, sets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """Distinct cells, the smallest set with each, and links (a, b) from it to the others with that cell."""
+    order = np.lexsort((sets, values))
+    values, sets = values[order], sets[order]
+    new = np.append(True, values[1:] != values[:-1])[:len(values)]
+    least = sets[new][np.cumsum(new) - 1]
+    a, b = least[least != sets], sets[least != sets]
+    order = np.lexsort((b, a))
+    a, b = a[order], b[order]
+    other = np.append(True, (a[1:] != a[:-1]) | (b[1:] != b[:-1]))[:len(a)]
+    return values[new], sets[new], a[other], b[other]
+
+
+def _lists(last: np.ndarray, rows: int) -> pa.ListArray:
+    """A column of empty lists but for the last row."""
+    return pa.ListArray.from_arrays(pa.array([0] * rows + [len(last)], pa.int32()), pa.array(last, pa.int64()))
+
+
+def sketch_column(text: Column, words: int, share: Fraction, rows: int = 4096) -> Column:
+    """Size and id of each text's shingle set, in blocks of at most ``rows`` texts.
+
+    The last row of a block also has the block's cells, each with one set, and
+    the links among sets of the block that share a cell.
     """
-    limit = GROWTH ** (band + 1)
-    if limit <= SINGLE:
-        return mix(hashes + np.uint64(band))
-    count = 2 * spread(limit, share)
-    cell = (hashes >> np.uint64(32)) % np.uint64(count)
-    order = np.argsort(cell, kind="stable")
-    cell = cell[order]
-    starts = np.flatnonzero(np.append(True, cell[1:] != cell[:-1]))
-    values = np.bitwise_xor.reduceat(hashes[order], starts)
-    return mix(mix(values) + cell[starts] * np.uint64(64) + np.uint64(band))
 
+    @F.arrow_udf(SETS)
+    def sketches(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for batch in batches:
+            for at in range(0, len(batch), rows):
+                sizes, ids, seen = [], [], {}
+                for text in batch.slice(at, rows):
+                    own = shingles(text.as_py(), words)
+                    sizes.append(len(own))
+                    ids.append(set_id(own))
+                    if len(own) and ids[-1] not in seen:
+                        seen[ids[-1]] = cells(own, share)
+                values = np.concatenate([np.empty(0, np.uint64), *seen.values()]).view(np.int64)
+                sets = np.repeat(np.array([*seen], np.int64), [len(v) for v in seen.values()])
+                yield pa.StructArray.from_arrays(
+                    [pa.array(sizes, pa.int64()), pa.array(ids, pa.int64()),
+                     *[_lists(found, len(ids)) for found in first_partners(values, sets)]],
+                    ["size", "id", "cells", "sets", "a", "b"])
 
-def spread(size: int, share: Fraction) -> int:
-    """The most shingles in which a set of this size can differ from a similar one."""
-    return int(size * (1 - share) / share)
+    return sketches(text)
 
 
-def _lists(rows: list[np.ndarray], kind: type) -> pa.ListArray:
-    ends = np.cumsum([0, *map(len, rows)]).astype(np.int32)
-    return pa.ListArray.from_arrays(pa.array(ends), pa.array(np.concatenate([np.empty(0, kind), *rows])))
+def _flat(table: pa.Table | pa.RecordBatch, name: str) -> np.ndarray:
+    """All members of a column of lists."""
+    lists = table.column(name)
+    return (lists.combine_chunks() if isinstance(lists, pa.ChunkedArray) else lists).flatten().to_numpy(zero_copy_only=False)
 
 
-def sketch_column(text: Column, words: int, share: Fraction, whole: bool) -> Column:
-    """Sketch of each text's shingle set in all its bands.
+def candidates(blocks: DataFrame, part: int = 2_000_000) -> DataFrame:
+    """Links (a, b) that connect all sets with a common cell.
 
-    ``whole`` gives every cell and the hashes themselves; otherwise only as many
-    cells, the smallest ones, as two similar sets cannot all differ in.
+    ``blocks`` has what ``sketch_column`` gives for blocks.  Cells are dealt by
+    value, ``part`` to a task; a cell that very many sets have comes once from
+    each block.
     """
+    total = blocks.agg(F.sum(F.size("cells"))).first()[0] or 0
+    parts = total // part + 8
 
-    @F.arrow_udf(SETS if whole else SKETCHES)
-    def sketches(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        known = WordHashes()
+    def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for at in range(0, len(batch), 1024):
-                sets = [shingles(t.as_py(), words, known) for t in batch.slice(at, 1024)]
-                found, bands = [], []
-                for own in sets:
-                    places = bands_of(len(own), share) if len(own) else []
-                    parts = [cells(own, band, share) for band in places]
-                    if not whole:
-                        least = spread(len(own), share) + 1
-                        parts = [np.partition(p, least - 1)[:least] if least < len(p) else p for p in parts]
-                    found.append(np.concatenate([np.empty(0, np.uint64), *parts]).view(np.int64))
-                    bands.append(np.repeat(np.array(places, np.int32), [len(p) for p in parts]))
-                ids = pa.array([xxhash.xxh64_intdigest(own.tobytes()) - (1 << 63) for own in sets], pa.int64())
-                first = ([ids, _lists([own.view(np.int64) for own in sets], np.int64)] if whole
-                         else [pa.array([len(own) for own in sets], pa.int64()), ids])
-                names = ["id", "hashes"] if whole else ["size", "id"]
-                yield pa.StructArray.from_arrays([*first, _lists(found, np.int64), _lists(bands, np.int32)],
-                                                 [*names, "cells", "bands"])
-
-    return sketches(text)
+            for values, sets in zip(batch.column(0), batch.column(1)):
+                values, sets = (v.values.to_numpy() for v in (values, sets))
+                # Values rise, so each part is one stretch of them.
+                place = ((values.view(np.uint64) ^ np.uint64(1 << 63)) >> np.uint64(32)) * np.uint64(parts) >> np.uint64(32)
+                starts = np.flatnonzero(np.append(True, place[1:] != place[:-1]))
+                ends = pa.array([*starts, len(values)], pa.int32())
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(place[starts].astype(np.int64)), pa.ListArray.from_arrays(ends, pa.array(values)),
+                     pa.ListArray.from_arrays(ends, pa.array(sets))], ["part", "cells", "sets"])
+
+    def meet(group: pa.Table) -> pa.Table:
+        _, _, a, b = first_partners(_flat(group, "cells"), _flat(group, "sets"))
+        return pa.table([pa.array(a), pa.array(b)], names=["a", "b"])
+
+    dealt = blocks.where(F.size("cells") > 0).select("cells", "sets").mapInArrow(
+        deal, "part long, cells array<long>, sets array<long>")
+    inside = blocks.select(F.explode(F.arrays_zip("a", "b")).alias("l")).select("l.a", "l.b")
+    return dealt.groupBy("part").applyInArrow(meet, LINKS).unionByName(inside)
 
 
 def similar_links(ids: np.ndarray, sets: list[np.ndarray], share: Fraction) -> tuple[list[int], list[int]]:
@@ -134,7 +176,7 @@ def similar_links(ids: np.ndarray, sets: list[np.ndarray], share: Fraction) -> t
     ids, sizes, sets = ids[order], sizes[order], [sets[i] for i in order]
     flips = np.zeros((len(sets), BITS // 8), np.uint8)
     for row, own in zip(flips, sets):
-        odd = np.bincount((own & np.uint64(BITS - 1)).astype(np.int64), minlength=BITS) & 1
+        odd = np.bincount((own >> np.uint64(52)).astype(np.int64), minlength=BITS) & 1
         row[:] = np.packbits(odd.astype(np.uint8))
     flips = flips.view(np.uint64)
     root, left, right = np.arange(len(sets)), [], []
@@ -158,48 +200,41 @@ def similar_links(ids: np.ndarray, sets: list[np.ndarray], share: Fraction) -> t
     return left, right
 
 
-def similar_sets(sets: DataFrame, share: Fraction, tile: int) -> DataFrame:
-    """Links (a, b) that connect all similar sets (id, hashes, cells, bands).
+def tiled(members: DataFrame, tile: int) -> DataFrame:
+    """Deal the sets of each component (size, component) to tasks: adds ``bin``, ``tiles``.
+
+    Small components share a bin; one with more than ``tile`` shingles has a bin
+    of its own and is cut into tiles.
+    """
+    totals = stored(members.groupBy("component").agg(F.sum("size").alias("total")), "candidates")
+    bins = (totals.agg(F.sum("total")).first()[0] or 0) * 16 // tile + 8
+    tiles = F.ceil(F.col("total") / tile).cast("int")
+    return members.join(totals.select("component", tiles.alias("tiles")), "component").withColumn(
+        "bin", F.when(F.col("tiles") > 1, F.col("component")).otherwise(F.pmod("component", F.lit(bins))))
+
 
-    Similar sets differ in few cells, so of any few more cells they share one.
-    Each set picks its rarest cells, which common passages seldom fill; sets
-    that share a picked cell are candidates, and each connected group of
-    candidates is compared.  A group with more than ``tile`` shingles is cut into
-    tiles, and each pair of tiles is compared on its own.
+def similar_sets(texts: DataFrame, words: int, share: Fraction) -> DataFrame:
+    """Links (a, b) that connect all similar sets of ``texts`` (text, id, component, bin, tiles).
+
+    Only texts of one component are compared, each pair of its tiles on its own.
     """
-    zipped = F.arrays_zip(F.col("cells").alias("cell"), F.col("bands").alias("band"))
-    every = sets.select("id", F.size("hashes").alias("size"), F.explode(zipped).alias("c")).select(
-        "id", "size", "c.cell", "c.band")
-    common = stored(every.groupBy("cell").count().where("count > 1"), "cells")
-    totals = every.groupBy("id", "band").agg(F.count("*").alias("total"))
-    shared = every.join(common, "cell")
-    own = Window.partitionBy("id", "band")
-    shared = shared.select("id", "size", "band", "cell", F.row_number().over(own.orderBy("count", "cell")).alias("rank"),
-                           F.count("*").over(own).alias("shared"))
-    least = F.expr(f"size * {(1 - share).numerator * share.denominator} div "
-                   f"{(1 - share).denominator * share.numerator}") + 1
-    picked = stored(shared.join(totals, ["id", "band"]).where(F.col("rank") + F.col("total") - F.col("shared") <= least)
-                    .select("id", "cell"), "picked")
-    first = stored(picked.groupBy("cell").agg(F.min("id").alias("first")), "first")
-    groups = connected_components(picked.join(first, "cell").select(F.col("id").alias("a"), F.col("first").alias("b")))
-    groups = groups.unionByName(groups.select(F.col("component").alias("node"), "component").distinct())
-    placed = sets.join(groups, F.col("id") == F.col("node")).select("id", "hashes", "component")
-    placed = stored(placed, "candidates")
-    tiles = placed.groupBy("component").agg(F.ceil(F.sum(F.size("hashes")) / tile).cast("int").alias("tiles"))
-    own_tile = F.pmod(F.xxhash64("id"), F.col("tiles")).cast("int")
+    own = F.pmod(F.xxhash64("id"), F.col("tiles")).cast("int")
     pairs = F.transform(F.sequence(F.lit(0), F.col("tiles") - 1),
-                        lambda other: F.struct(F.least(own_tile, other).alias("i"), F.greatest(own_tile, other).alias("j")))
-    dealt = placed.join(tiles, "component").select("component", F.explode(pairs).alias("pair"), "id", "hashes").select(
-        "component", "pair.i", "pair.j", "id", "hashes")
+                        lambda other: F.struct(F.least(own, other).alias("i"), F.greatest(own, other).alias("j")))
+    dealt = texts.select("bin", "component", "text", F.explode(pairs).alias("pair")).select(
+        "bin", "pair.i", "pair.j", "component", "text")
 
     def compare(group: pa.Table) -> pa.Table:
-        hashes = group.column("hashes").combine_chunks()
-        hashes = hashes.chunk(0) if isinstance(hashes, pa.ChunkedArray) else hashes
-        flat, ends = hashes.flatten().to_numpy().view(np.uint64), hashes.offsets.to_numpy() - hashes.offsets[0].as_py()
-        a, b = similar_links(group.column("id").to_numpy(), np.split(flat, ends[1:-1]), share)
+        together, a, b = {}, [], []
+        for component, text in zip(group.column("component").to_pylist(), group.column("text")):
+            found = shingles(text.as_py(), words)
+            together.setdefault(component, {})[set_id(found)] = found
+        for sets in together.values():
+            left, right = similar_links(np.array([*sets], np.int64), [*sets.values()], share)
+            a, b = a + left, b + right
         return pa.table([pa.array(a, pa.int64()), pa.array(b, pa.int64())], names=["a", "b"])
 
-    return dealt.groupBy("component", "i", "j").applyInArrow(compare, "a long, b long")
+    return dealt.groupBy("bin", "i", "j").applyInArrow(compare, LINKS)
 
 
 def overlapping_documents(docs: DataFrame, text: str = "text", key: str = "doc_id", words: int = 5,
@@ -213,25 +248,26 @@ def overlapping_documents(docs: DataFrame, text: str = "text", key: str = "doc_i
     shingles and no links.  Equal sets are reduced to one before the search.
     Rows with a NULL key get the component of their group (NULL where no row of
     it has a key); repeated rows stay; columns called like the added ones give way.
+
+    Sets that have a cell of their parity sketches in common are candidates;
+    each connected group of candidates is compared exactly.
     """
     kept = [c for c in docs.columns if (c != text or c == key) and c not in ("n_shingles", "component_id")]
-    made = sketch_column(column(text), words, share, False)
-    marked = stored(docs.select(*[column(c) for c in kept], made.alias("__set")), "shingles")
-    classes = stored(marked.where("__set.size > 0").groupBy(F.col("__set.id").alias("id")).agg(
-        F.min(column(key)).alias("least")), "classes")
-    # Sets that share none of their smallest cells with another one are alone.
-    smallest = marked.select(F.col("__set.id").alias("id"), F.explode("__set.cells").alias("cell"))
-    common = smallest.groupBy("cell").agg(F.min("id").alias("low"), F.max("id").alias("high")).where("low < high")
-    common = stored(common.select("cell"), "shared")
-    near = stored(smallest.join(common, "cell", "left_semi").select("id").distinct().join(classes, "id"), "near")
-    texts = docs.select(column(key).alias("key"), column(text).alias("text")).join(
-        near, F.col("key").eqNullSafe(F.col("least")), "left_semi")
-    sets = with_fields(texts, sketch_column(F.col("text"), words, share, True), ["id", "hashes", "cells", "bands"], [])
-    sets = stored(sets.join(near, "id", "left_semi").dropDuplicates(["id"]), "sets")
-    linked = connected_components(similar_sets(sets, share, tile))
+    content = F.xxhash64(column(text))
+    marked = stored(docs.select(*[column(c) for c in kept], content.alias("__text"),
+                                sketch_column(column(text), words, share).alias("__set")), "shingles")
+    near = connected_components(candidates(marked.select("__set.cells", "__set.sets", "__set.a", "__set.b")))
+    near = near.unionByName(near.select(F.col("component").alias("node"), "component").distinct())
+    first = F.min(F.struct(column(key).isNull(), column(key).alias("key"), F.col("__text").alias("content")))
+    classes = stored(marked.where("__set.size > 0").groupBy("__set.id", "__set.size").agg(first.alias("first"))
+                     .select("id", "size", "first.key", "first.content"), "classes")
+    wanted = stored(tiled(classes.join(near, F.col("id") == F.col("node")).drop("node"), tile), "near")
+    texts = docs.select(column(key).alias("own"), content.alias("hash"), column(text).alias("text")).join(
+        wanted, F.col("own").eqNullSafe(F.col("key")) & (F.col("hash") == F.col("content")))
+    linked = connected_components(similar_sets(texts, words, share))
     members = classes.join(linked, F.col("id") == F.col("node"), "left").select(
-        "id", "least", F.coalesce("component", "id").alias("component"))
-    least = stored(members.groupBy("component").agg(F.min("least").alias("component_id")), "least")
+        "id", "key", F.coalesce("component", "id").alias("component"))
+    least = stored(members.groupBy("component").agg(F.min("key").alias("component_id")), "least")
     labels = stored(members.join(least, "component").select("id", "component_id"), "labels")
     return marked.join(labels, F.col("__set.id") == F.col("id"), "left").select(
         *[column(c) for c in kept], F.col("__set.size").alias("n_shingles"),
