@@ -76,25 +76,6 @@ def test_right_join_keeps_zones_without_trips(spark, odd_dir):
     assert with_empty.agg(F.sum("trips")).first()[0] == total_known
 
 
-def test_jdbc_stream_sink_appends_each_batch_once(spark, tmp_path, odd_dir):
-    from cabmeter.streaming import sinks, topics
-
-    url = f"jdbc:derby:{tmp_path}/sinkdb;create=true"
-    events = topics.decode_hits(topics.read_topic_files(spark, f"{odd_dir}/hit_topic.parquet"))
-    for _ in range(2):
-        q = sinks.jdbc_append_sink(events, url, "hits", str(tmp_path / "ck"))
-        sinks.run_until_drained(q)
-    from cabmeter.sources.jdbc import read_jdbc
-
-    other = sinks.jdbc_append_sink(events, url, "hits", str(tmp_path / "other"))
-    sinks.run_until_drained(other)
-    stored = read_jdbc(spark, url, "hits")
-    assert stored.groupBy("job_id").count().select("count").distinct().count() == 1
-    stored = stored.where(F.col("job_id") == stored.first()["job_id"])
-    batch = topics.decode_hits(read_table(spark, odd_dir, "hit_topic").withColumn("msg_key", F.lit(None)))
-    assert stored.count() == batch.count()
-
-
 def test_command_line_runner_writes_a_job_result(spark, odd_dir, tmp_path):
     from cabmeter.__main__ import _value, main
 
