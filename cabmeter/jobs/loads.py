@@ -96,16 +96,17 @@ def monthly_trip_load(spark: SparkSession, data_dir: str, service: str = "green"
 
 
 def backfill(spark: SparkSession, rows: DataFrame, target_path: str, key_cols: Sequence[str],
-             pickup: str) -> None:
+             pickup: str) -> list[str | None]:
     """Load many monthly files in one scan, as if loaded month by month in order.
 
     A row enters when no earlier file (by file name, i.e. month) holds its
     fingerprint: every copy from the earliest file is kept, later copies
-    are dropped, and keys already in the target are skipped.
+    are dropped, and keys already in the target are skipped.  Returns the
+    pickup months of the rows.
     """
     prepared = _prepare(rows, key_cols, pickup)
     ensure_table(spark, target_path, prepared, [PARTITION])
-    insert_earliest_unseen(spark, prepared, target_path, KEY, FILE, PARTITION)
+    return insert_earliest_unseen(spark, prepared, target_path, PARTITION)
 
 
 def _backfill_targets(spark: SparkSession, data_dir: str, services: Sequence[str], start: str | None,

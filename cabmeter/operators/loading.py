@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from cabmeter.functions.columns import row_fingerprint
+from cabmeter.operators.versions import touched_values, within
 
 KEY = "unique_row_id"
 FILE = "filename"
@@ -52,9 +53,7 @@ def merge_insert_only(spark: SparkSession, target_path: str, batch: DataFrame, k
     try:
         target = spark.read.schema(batch.schema).parquet(target_path)
         if prune_col is not None:
-            # One value per calendar month touched: a small, bounded list.
-            values = [r[0] for r in batch.select(prune_col).distinct().collect()]
-            target = target.where(F.col(prune_col).isin(values))
+            target = target.where(within(prune_col, touched_values(batch, prune_col)))
         seen = target.select(key)
         new = batch.join(seen, key, "left_anti")
         if prune_col is not None:
@@ -100,23 +99,24 @@ def materialize_as(df: DataFrame, name: str, kind: str, folder: str | None = Non
     raise ValueError(f"unknown materialization {kind!r}")
 
 
-def insert_earliest_unseen(spark: SparkSession, rows: DataFrame, target_path: str, key: str = KEY,
-                           file_col: str = FILE, partition_col: str | None = None) -> None:
+def insert_earliest_unseen(spark: SparkSession, rows: DataFrame, target_path: str, partition_col: str,
+                           key: str = KEY, file_col: str = FILE) -> list:
     """Append every row from the earliest file holding its key, unless the target has the key.
 
     The same result as loading the files one by one in name order with
     ``merge_insert_only``, in one scan of the source: rows that rank first by
     file name within their key stay, and keys of the target are anti-joined.
     The rank limit also applies before the shuffle, so later copies are mostly
-    dropped where they are read.
+    dropped where they are read.  ``partition_col`` must follow from the key's
+    own values, like the pickup month: only the partitions that ``rows`` touch
+    are read.  Returns their values.
     """
-    target = spark.read.schema(rows.schema).parquet(target_path).select(key)
+    touched = touched_values(rows, partition_col)
+    target = spark.read.schema(rows.schema).parquet(target_path).where(within(partition_col, touched)).select(key)
     first = rows.withColumn("_rank", F.rank().over(Window.partitionBy(key).orderBy(file_col))).where("_rank = 1")
     kept = first.drop("_rank").join(target, key, "left_anti").select(*rows.columns)
-    if partition_col is not None:
-        kept.hint("rebalance", partition_col).write.mode("append").partitionBy(partition_col).parquet(target_path)
-    else:
-        kept.write.mode("append").parquet(target_path)
+    kept.hint("rebalance", partition_col).write.mode("append").partitionBy(partition_col).parquet(target_path)
+    return touched
 
 
 # Descriptions of the columns the loads add to every target table.
