@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cabmeter.plans import batch, reports
+from cabmeter.plans import batch, demand, reports
 from cabmeter.session import run_folder, use_utc
 from cabmeter.sources.tables import read_table
 
@@ -479,3 +479,30 @@ SELECT date_trunc('hour', timezone('UTC', lpep_pickup_datetime)) AS hour, PULoca
 FROM green_trips WHERE lpep_pickup_datetime >= TIMESTAMPTZ '2020-01-01 00:00:00+00'
 GROUP BY 1, 2
 """
+
+
+def daily_zone_demand(spark: SparkSession, data_dir: str, first: str = "2019-01-01", last: str = "2020-12-31") -> DataFrame:
+    """Pickups per zone and day over all services, quiet days included, with the week before."""
+    zones = read_table(spark, data_dir, "taxi_zones")
+    tables = {"green": ("green_trips", "lpep_pickup_datetime"), "yellow": ("yellow_trips", "tpep_pickup_datetime"),
+              "for_hire": ("fhv_trips", "Pickup_datetime")}
+    pickups = [demand.daily_pickups(read_table(spark, data_dir, name), zones, pickup, service)
+               for service, (name, pickup) in tables.items()]
+    return demand.daily_zone_demand(zones, pickups[0].unionByName(pickups[1]).unionByName(pickups[2]), first, last)
+
+
+DAILY_ZONE_DEMAND_SQL = """
+WITH p AS (
+  SELECT CAST(PULocationID AS VARCHAR) AS id, CAST(timezone('UTC', lpep_pickup_datetime) AS DATE) AS day, 'g' AS s FROM green_trips
+  UNION ALL SELECT CAST(PULocationID AS VARCHAR), CAST(timezone('UTC', tpep_pickup_datetime) AS DATE), 'y' FROM yellow_trips
+  UNION ALL SELECT PULocationID, CAST(timezone('UTC', Pickup_datetime) AS DATE), 'f' FROM fhv_trips),
+c AS (
+  SELECT LocationID AS locationid, CAST(d AS DATE) AS day, count(*) FILTER (WHERE s = 'g') AS green_count,
+         count(*) FILTER (WHERE s = 'y') AS yellow_count, count(*) FILTER (WHERE s = 'f') AS for_hire_count, count(s) AS total_count
+  FROM taxi_zones CROSS JOIN generate_series(DATE '2019-01-01', DATE '2020-12-31', INTERVAL 1 DAY) AS days(d)
+  LEFT JOIN p ON p.id = CAST(LocationID AS VARCHAR) AND p.day = CAST(d AS DATE) GROUP BY 1, 2)
+SELECT *, lag(total_count, 7) OVER w AS count_week_before,
+       CASE WHEN row_number() OVER w > 7 THEN
+         avg(total_count) OVER (PARTITION BY locationid ORDER BY day ROWS BETWEEN 7 PRECEDING AND 1 PRECEDING) END AS mean_previous_week
+FROM c WINDOW w AS (PARTITION BY locationid ORDER BY day)
+"""
