@@ -8,14 +8,15 @@ from collections import Counter
 from collections.abc import Iterator, Mapping
 
 import pyarrow as pa
-from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cabmeter.llm.rows import column, with_fields
+from cabmeter.llm.rows import MADE, column, stored
 
 KINDS = ("assign", "access", "hex", "guess")
 SPANS = "array<struct<kind: string, start: long, end: long, guesses: double>>"
+SPAN = pa.struct([("kind", pa.string()), ("start", pa.int64()), ("end", pa.int64()), ("guesses", pa.float64())])
+OPEN = pa.struct([("start", pa.int64()), ("end", pa.int64()), ("value", pa.string())])
 
 ASSIGN = re.compile(r"""(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""",
                     re.IGNORECASE | re.ASCII)
@@ -40,70 +41,76 @@ default changeme example sample dummy required optional string value token key y
 access private public server computer internet flower cookie cheese pepper ginger tiger eagle falcon hunter ranger
 soccer hockey killer star moon angel baby charlie thomas robert daniel george london paris berlin
 bearer basic digest negotiate authorization credential credentials passphrase passcode passwd""".split()
-RANK = {word: rank for rank, word in enumerate(PASSWORD_WORDS, 1)}
+COMMON = {word: math.log10(rank + 1) for rank, word in enumerate(PASSWORD_WORDS, 1)}
 LONGEST_WORD = 32
 WORD = re.compile(r"[^\W\d_]{3,}")
-#: A credential context whose sign or "is" declares a value; what stands there is no evidence for an ordinary word.
-DECLARED = re.compile(NAMES + r"""(?:\s*(?::=|=>|[:=])\s*|\s+is\s+)["'`]?[^\s"'`<>,;]+""", re.IGNORECASE | re.ASCII)
+ROW = "__row"
 MEMO_WORDS = 400_000
 WALKS = ("1234567890", "qwertyuiop", "asdfghjkl", "zxcvbnm", "abcdefghijklmnopqrstuvwxyz", "1qaz2wsx3edc4rfv")
 LEET = str.maketrans("013457@$", "oleastas")
 DATE = re.compile(r"(?:19|20)\d\d([-/._]?)(?:0[1-9]|1[0-2])\1(?:0[1-9]|[12]\d|3[01])"
                   r"|(?:0[1-9]|[12]\d|3[01])([-/._]?)(?:0[1-9]|1[0-2])\2(?:19|20)\d\d|(?:19|20)\d\d")
-REPEAT = re.compile(r"(.{1,8}?)\1+")
+PERIOD = 8  # the longest unit of a repeat
 JOIN = 1.0  # log10 guesses for finding out that one more part follows
-PART = 256
-
-
-def parts_of(value: str, ranks: Mapping[str, int] = RANK) -> Iterator[tuple[int, int, float]]:
-    """Spans (start, end) of ``value`` that follow a pattern, with the log10 of the guesses each takes."""
-    low, plain = value.lower(), value.lower().translate(LEET)
-    for i in range(len(value)):
-        for j in range(i + 3, min(len(value), i + LONGEST_WORD) + 1):
-            rank = ranks.get(low[i:j]) or ranks.get(plain[i:j])
-            if rank:
-                changed = (value[i:j] != low[i:j]) + (low[i:j] not in ranks)
-                yield i, j, math.log10(rank + 1) + 0.5 * changed
+
+
+def guess_cost(value: str, words: Mapping[str, float] = COMMON, enough: float = math.inf) -> float:
+    """Log10 of the guesses that the cheapest way of building ``value`` takes.
+
+    Dynamic programming over the whole value: from each position on, a word, date,
+    repeat or keyboard walk follows, or one more character tried by brute force.
+    ``words`` has the log10 guesses of known words.  Stops with a lower bound once
+    every way takes ``enough`` guesses.
+    """
+    letters = (10 if value.isdigit() else 16 if re.fullmatch("[0-9a-f]+", value) else 36 if value.isalnum()
+               and value.lower() == value else 62 if value.isalnum() else 90)
+    each, size = math.log10(letters), len(value)
+    low = value.lower()
+    plain = low.translate(LEET)
+    if len(low) != size:  # a few letters change their length in lower case
+        low = plain = value
+    least, alike, units = {0: 0.0}, [0] * (PERIOD + 1), {}
+    for i in range(size):
+        if i % 16 == 0 and i and min(least.values()) >= enough:
+            return min(least.values())
+        here = least.pop(i)
+
+        def reach(end: int, cost: float) -> None:
+            cost += here + (JOIN if i else 0)
+            if cost < least.get(end, math.inf):
+                least[end] = cost
+
+        least[i + 1] = min(least.get(i + 1, math.inf), here + each)
+        for j in range(i + 3, min(size, i + LONGEST_WORD) + 1):
+            known = min(words.get(low[i:j], math.inf), words.get(plain[i:j], math.inf) + 0.5)
+            if known < math.inf:
+                reach(j, known + 0.5 * (value[i:j] != low[i:j]))
         for row in WALKS:
             for line in (row, row[::-1]):
                 at = line.find(low[i])
                 if at >= 0:
                     n = 1
-                    while i + n < len(low) and at + n < len(line) and low[i + n] == line[at + n]:
+                    while i + n < size and at + n < len(line) and low[i + n] == line[at + n]:
                         n += 1
                     if n > 2:
-                        yield i, i + n, math.log10(len(WALKS) * 2 * len(line) * n)
+                        reach(i + n, math.log10(len(WALKS) * 2 * len(line) * n))
         date = DATE.match(value, i)
         if date:
-            yield i, date.end(), 2.1 if date.end() - i == 4 else 4.6
-        repeat = REPEAT.match(value, i)
-        if repeat and len(repeat[0]) > 2:
-            yield i, repeat.end(), guess_cost(repeat[1], ranks) + math.log10(len(repeat[0]) / len(repeat[1]))
-
-
-def guess_cost(value: str, ranks: Mapping[str, int] = RANK) -> float:
-    """Log10 of the guesses that the cheapest way of building ``value`` takes.
-
-    Dynamic programming over positions: each prefix is reached from a shorter one
-    by a word, date, repeat or keyboard walk, or by one more character tried by
-    brute force.  ``ranks`` holds the known words, 1 for the first to try.  Values
-    over 256 characters are judged in parts of that length.
-    """
-    if len(value) > PART:
-        return sum(guess_cost(value[i:i + PART], ranks) for i in range(0, len(value), PART))
-    letters = (10 if value.isdigit() else 16 if re.fullmatch("[0-9a-f]+", value) else 36 if value.isalnum()
-               and value.lower() == value else 62 if value.isalnum() else 90)
-    each = math.log10(letters)
-    by_end: dict[int, list[tuple[int, float]]] = {}
-    if len(value) > 1:
-        for start, end, cost in parts_of(value, ranks):
-            if end - start < len(value) or cost < each * len(value):
-                by_end.setdefault(end, []).append((start, cost))
-    least = [0.0]
-    for end in range(1, len(value) + 1):
-        ways = [least[start] + cost + (JOIN if start else 0) for start, cost in by_end.get(end, [])]
-        least.append(min([least[-1] + each, *ways]))
-    return least[-1]
+            reach(date.end(), 2.1 if date.end() - i == 4 else 4.6)
+        for period in range(1, min(PERIOD, size - i - 1) + 1):
+            same = alike[period] - 1  # characters from here on that equal the one a period later
+            if same < 0:
+                same = 0
+                while i + same + period < size and value[i + same] == value[i + same + period]:
+                    same += 1
+            alike[period] = same
+            times = same // period + 1
+            if times > 1 and times * period > 2:
+                unit = value[i:i + period]
+                if unit not in units:
+                    units[unit] = guess_cost(unit, words)
+                reach(i + times * period, units[unit] + math.log10(times))
+    return least.get(size, 0.0)
 
 
 def announced(text: str) -> Iterator[tuple[int, int]]:
@@ -123,79 +130,134 @@ def announced(text: str) -> Iterator[tuple[int, int]]:
         yield match.span(1)
 
 
-def corpus_ranks(docs: DataFrame, text: str, least_documents: int) -> dict[str, int]:
-    """Ranks of words by the number of documents that hold them, together with those of ``PASSWORD_WORDS``.
+def scan(text: str, least_guesses: float) -> tuple[list[tuple], list[tuple[int, int, str]]]:
+    """Secrets of a text (kind, start, end, log10 guesses), and the values (start, end, value) that are open.
 
-    Words are runs of 3 to 32 letters, in lower case.  Those in fewer than
-    ``least_documents`` documents are left out: they can be credentials themselves.
+    Open is a value in a credential context that would take ``least_guesses`` if
+    it holds no ordinary words.
     """
+    low, found, values = text.lower(), [], {}
+    if any(stem in low for stem in ASSIGN_STEMS):
+        found += [("assign", *m.span(), guess_cost(m[2], enough=20.0)) for m in ASSIGN.finditer(text) if len(m[2]) > 5]
+    if "AKIA" in text:
+        found += [("access", *m.span(), None) for m in ACCESS.finditer(text)]
+    found += [("hex", *m.span(), None) for m in HEX.finditer(text)]
+    if any(stem in low for stem in CONTEXT_STEMS):
+        for start, end in announced(text):
+            if not any(a < end and start < b for _, a, b, _ in found):
+                if guess_cost(text[start:end], enough=least_guesses) >= least_guesses:
+                    values[start, end] = text[start:end]
+    found.sort(key=lambda span: (span[1], KINDS.index(span[0])))
+    return found, [(*span, value) for span, value in values.items()]
+
+
+def scan_column(text: Column, least_guesses: float) -> Column:
+    @F.arrow_udf(f"struct<secrets: {SPANS}, values: array<struct<start: long, end: long, value: string>>>")
+    def scanned(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for batch in batches:
+            found, values = zip(*[scan(t.as_py() or "", least_guesses) for t in batch]) if len(batch) else ((), ())
+            yield pa.StructArray.from_arrays(
+                [pa.array([[dict(zip(("kind", "start", "end", "guesses"), s)) for s in spans] for spans in found], pa.list_(SPAN)),
+                 pa.array([[dict(zip(("start", "end", "value"), v)) for v in spans] for spans in values], pa.list_(OPEN))],
+                ["secrets", "values"])
+
+    # Filters on the result must not run the scan again.
+    return scanned.asNondeterministic()(text)
+
+
+def words_inside(value: str) -> set[str]:
+    """All runs of 3 to 32 letters within a value, also as read with digits and signs for letters."""
+    found = set()
+    for text in {value.lower(), value.lower().translate(LEET)}:
+        for run in WORD.findall(text):
+            found.update(run[i:j] for i in range(len(run) - 2) for j in range(i + 3, min(len(run), i + LONGEST_WORD) + 1))
+    return found
+
+
+def word_documents(docs: DataFrame, text: str) -> DataFrame:
+    """In how many documents each word stands (word, n), other than as a value in a credential context."""
     schema = pa.schema([("word", pa.string()), ("n", pa.int64())])
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         seen: Counter[str] = Counter()
+
+        def counted() -> pa.RecordBatch:
+            return pa.record_batch([pa.array(seen.keys(), pa.string()), pa.array(seen.values(), pa.int64())], schema=schema)
+
         for batch in batches:
             for value in batch["text"]:
-                low = (value.as_py() or "").lower()
+                whole = value.as_py() or ""
+                low = whole.lower()
+                words = {word for word in WORD.findall(low) if len(word) <= LONGEST_WORD}
                 if any(stem in low for stem in CONTEXT_STEMS):
-                    low = DECLARED.sub(" ", low)
-                seen.update({word for word in WORD.findall(low) if len(word) <= LONGEST_WORD})
+                    values = " ".join(whole[start:end] for start, end in announced(whole)).lower()
+                    words = {word for word in words if word not in values}
+                seen.update(words)
                 if len(seen) > MEMO_WORDS:
-                    yield pa.record_batch([pa.array(seen.keys(), pa.string()), pa.array(seen.values(), pa.int64())], schema=schema)
+                    yield counted()
                     seen.clear()
-        yield pa.record_batch([pa.array(seen.keys(), pa.string()), pa.array(seen.values(), pa.int64())], schema=schema)
+        yield counted()
 
-    counts = docs.select(column(text).alias("text")).mapInArrow(count, "word string, n long").groupBy("word").agg(
-        F.sum("n").alias("n")).where(F.col("n") >= least_documents).toPandas()
-    words = counts.sort_values(["n", "word"], ascending=[False, True])["word"]
-    ranks = {word: rank for rank, word in enumerate(words, 1)}
-    return ranks | {word: min(rank, ranks.get(word, rank)) for word, rank in RANK.items()}
+    return docs.select(column(text).alias("text")).mapInArrow(count, "word string, n long").groupBy("word").agg(
+        F.sum("n").alias("n"))
 
 
-def find_spans(text: str, least_guesses: float, ranks: Mapping[str, int] = RANK) -> list[tuple[str, int, int, float | None]]:
-    """(kind, start, end, log10 guesses) of all secrets by start, then kind; offsets count code points."""
-    low = text.lower()
-    found: list[tuple[str, int, int, float | None]] = []
-    if any(stem in low for stem in ASSIGN_STEMS):
-        found += [("assign", *m.span(), guess_cost(m[2], ranks)) for m in ASSIGN.finditer(text) if len(m[2]) > 5]
-    if "AKIA" in text:
-        found += [("access", *m.span(), None) for m in ACCESS.finditer(text)]
-    found += [("hex", *m.span(), None) for m in HEX.finditer(text)]
-    if any(stem in low for stem in CONTEXT_STEMS):
-        known = [(start, end) for _, start, end, _ in found]
-        for start, end in announced(text):
-            if not any(a < end and start < b for a, b in known):
-                cost = guess_cost(text[start:end], ranks)
-                if cost >= least_guesses:
-                    found.append(("guess", start, end, cost))
-                    known.append((start, end))
-    return sorted(found, key=lambda span: (span[1], KINDS.index(span[0])))
-
-
-def spans_column(text: Column, least_guesses: float, ranks: Broadcast) -> Column:
-    @F.arrow_udf(SPANS)
-    def spans(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        kind = pa.list_(pa.struct([("kind", pa.string()), ("start", pa.int64()), ("end", pa.int64()),
-                                   ("guesses", pa.float64())]))
-        for batch in batches:
-            yield pa.array([[dict(zip(("kind", "start", "end", "guesses"), span))
-                             for span in find_spans(t.as_py() or "", least_guesses, ranks.value)] for t in batch], kind)
+def judged_values(values: DataFrame, docs: DataFrame, text: str, least_guesses: float, ordinary: float) -> DataFrame:
+    """The open values (value) that take ``least_guesses``, with their log10 guesses.
+
+    A word is ordinary if the documents that use it elsewhere are at least
+    ``ordinary`` times those that have it in an open value.  It takes as many
+    guesses as there are documents for each that uses it.
+    """
+
+    @F.arrow_udf("array<string>")
+    def inside(batch: pa.Array) -> pa.Array:
+        return pa.array([sorted(words_inside(value.as_py())) for value in batch], pa.list_(pa.string()))
+
+    @F.arrow_udf("double")
+    def judged(batch: pa.Array, known: pa.Array) -> pa.Array:
+        return pa.array([guess_cost(value.as_py(), COMMON | {w["word"]: w["guesses"] for w in words.as_py() or ()
+                                                             if w["guesses"] < COMMON.get(w["word"], math.inf)}, 20.0)
+                         for value, words in zip(batch, known)], pa.float64())
 
-    return spans(text)
+    distinct = stored(values.groupBy("value").agg(F.count("*").alias("times")), "values")
+    parts = distinct.select("value", "times", F.explode(inside("value")).alias("word"))
+    wanted = parts.groupBy("word").agg(F.sum("times").alias("times"))
+    total = docs.count()
+    words = stored(word_documents(docs, text).join(wanted, "word").where(F.col("n") >= ordinary * F.col("times")).select(
+        "word", F.log10(F.lit(total + 1) / F.col("n")).alias("guesses")), "words")
+    known = parts.join(words, "word").groupBy("value").agg(F.collect_list(F.struct("word", "guesses")).alias("known"))
+    return distinct.join(known, "value", "left").select("value", judged("value", "known").alias("guesses")).where(
+        F.col("guesses") >= least_guesses)
 
 
-def find_secrets(docs: DataFrame, text: str = "text", least_guesses: float = 8.0, least_documents: int = 5) -> DataFrame:
+def find_secrets(docs: DataFrame, text: str = "text", least_guesses: float = 8.0, ordinary: float = 0.25) -> DataFrame:
     """Add ``secrets`` to ``docs``: kind, start, end (code points) and log10 guesses of each credential.
 
     Kinds: ``assign`` (a password, secret, token or API key with its value),
     ``access`` (an access key id), ``hex`` (24 or more hex digits) and ``guess``:
     another value in a credential context that takes at least
-    10**``least_guesses`` guesses, so that ordinary words after "password" stay.
-    Ordinary are words that ``least_documents`` or more of ``docs`` hold; they are
-    counted when this is called.
-    NULL and empty texts have none.  A column called ``secrets`` gives way.
+    10**``least_guesses`` guesses.  Ordinary words after "password" take few:
+    ``docs`` use them elsewhere too (see ``judged_values``), while a leaked
+    password stays one in however many documents it stands.  Guesses over 10**20
+    are not told apart.  NULL and empty texts have no secrets.  Repeated rows stay; a
+    column called ``secrets`` gives way.
+
+    Each different value is judged once.  Only documents with such values are
+    stored and joined with the judgement, which happens when this is called.
     """
-    ranks = docs.sparkSession.sparkContext.broadcast(corpus_ranks(docs, text, least_documents))
-    return with_fields(docs, F.struct(spans_column(column(text), least_guesses, ranks).alias("secrets")), ["secrets"])
+    names = [c for c in docs.columns if c != "secrets"]
+    rows = docs.select(*[column(c) for c in names], scan_column(column(text), least_guesses).alias(MADE))
+    found, open_values = F.col(MADE)["secrets"], F.col(MADE)["values"]
+    unclear = stored(rows.where(F.size(open_values) > 0).withColumn(ROW, F.monotonically_increasing_id()), "contexts")
+    values = unclear.select(ROW, F.explode(open_values).alias("v")).select(ROW, "v.start", "v.end", "v.value")
+    leaks = stored(judged_values(values, docs, text, least_guesses, ordinary), "leaks")
+    spans = values.join(leaks, "value").groupBy(ROW).agg(
+        F.collect_list(F.struct(F.lit("guess").alias("kind"), "start", "end", "guesses")).alias(MADE + "_more"))
+    every = F.concat(found, F.coalesce(F.col(MADE + "_more"), F.array().cast(SPANS)))
+    by_start = F.array_sort(every, lambda a, b: F.signum(a["start"] - b["start"]).cast("int"))
+    return rows.where(F.size(open_values) == 0).select(*[column(c) for c in names], found.alias("secrets")).unionByName(
+        unclear.join(spans, ROW, "left").select(*[column(c) for c in names], by_start.alias("secrets")))
 
 
 def mask_secrets(docs: DataFrame, text: str = "text", secrets: str = "secrets", mask: str = "[secret]") -> DataFrame:
