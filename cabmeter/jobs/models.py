@@ -36,18 +36,25 @@ class ModelRun:
     """The models of one build, each table written at most once per run."""
 
     def __init__(self, spark: SparkSession, data_dir: str, folder: str | None = None,
-                 stored: dict[str, str] | None = None):
-        """``stored`` gives the paths of models that exist already; they are read, not built."""
+                 facts: dict[str, str | None] | None = None):
+        """``facts`` names core models that only feed one mart.
+
+        One with a path is stored there already and is read; one without is
+        computed within the mart, not written.
+        """
         self.spark = use_utc(spark)
         self.data_dir = data_dir
         self.folder = folder or run_folder(spark, "models")
         self._tables: dict[str, DataFrame] = {
-            name: self.spark.read.parquet(path) for name, path in (stored or {}).items()}
+            name: self.spark.read.parquet(path) for name, path in (facts or {}).items() if path}
+        self._inline = {"dim_zones", *facts} if facts else set()
 
     def raw(self, name: str) -> DataFrame:
         return read_table(self.spark, self.data_dir, name)
 
     def _table(self, name: str, build: Callable[[], DataFrame], partition_by: Sequence[str] = ()) -> DataFrame:
+        if name in self._inline and name not in self._tables:
+            return build()
         if name not in self._tables:
             self._tables[name] = materialize(build(), f"{self.folder}/{name}", partition_by)
         return self._tables[name]
@@ -142,9 +149,9 @@ def fhv_trip_facts(spark: SparkSession, data_dir: str) -> DataFrame:
 def monthly_zone_revenue(spark: SparkSession, data_dir: str, facts: str | None = None) -> DataFrame:
     """Monthly revenue per pickup zone and service, stored as a table.
 
-    ``facts`` is the path of stored trip facts; without it they are built first.
+    ``facts`` is the path of stored trip facts; without it the raw trips are read.
     """
-    run = ModelRun(spark, data_dir, stored={"fact_trips": facts} if facts else None)
+    run = ModelRun(spark, data_dir, facts={"fact_trips": facts})
     return run.dm_monthly_zone_revenue()
 
 
@@ -152,15 +159,15 @@ def quarterly_revenue_yoy(spark: SparkSession, data_dir: str,
                           years: Sequence[int] = (2019, 2020), facts: str | None = None) -> DataFrame:
     """Quarterly revenue with the same quarter a year earlier and the growth.
 
-    ``facts`` is the path of stored trip facts; without it they are built first.
+    ``facts`` is the path of stored trip facts; without it the raw trips are read.
     """
-    run = ModelRun(spark, data_dir, stored={"fact_trips": facts} if facts else None)
+    run = ModelRun(spark, data_dir, facts={"fact_trips": facts})
     return run.fct_taxi_trips_quarterly_revenue(tuple(years))
 
 
-def best_worst_quarters(spark: SparkSession, data_dir: str, year: int = 2020) -> DataFrame:
-    """Best and worst growth quarter of ``year`` per service."""
-    run = ModelRun(spark, data_dir)
+def best_worst_quarters(spark: SparkSession, data_dir: str, year: int = 2020, facts: str | None = None) -> DataFrame:
+    """Best and worst growth quarter of ``year`` per service, from trip facts stored at ``facts`` or the raw trips."""
+    run = ModelRun(spark, data_dir, facts={"fact_trips": facts})
     return marts.best_worst_quarters(run.fct_taxi_trips_quarterly_revenue((year - 1, year)), year)
 
 
@@ -168,9 +175,9 @@ def monthly_fare_percentiles(spark: SparkSession, data_dir: str,
                              period: tuple[int, int] | None = None, facts: str | None = None) -> DataFrame:
     """p97/p95/p90 fare per service and month.
 
-    ``facts`` is the path of stored trip facts; without it they are built first.
+    ``facts`` is the path of stored trip facts; without it the raw trips are read.
     """
-    run = ModelRun(spark, data_dir, stored={"fact_trips": facts} if facts else None)
+    run = ModelRun(spark, data_dir, facts={"fact_trips": facts})
     return run.fct_taxi_trips_monthly_fare_p95(period)
 
 
@@ -178,22 +185,23 @@ def route_travel_time_p90(spark: SparkSession, data_dir: str,
                           period: tuple[int, int] | None = None, facts: str | None = None) -> DataFrame:
     """p90 for-hire trip seconds per month and route.
 
-    ``facts`` is the path of stored for-hire trip facts; without it they are built first.
+    ``facts`` is the path of stored for-hire trip facts; without it the raw trips are read.
     """
-    run = ModelRun(spark, data_dir, stored={"dim_fhv_trips": facts} if facts else None)
+    run = ModelRun(spark, data_dir, facts={"dim_fhv_trips": facts})
     return run.fct_fhv_monthly_zone_traveltime_p90(period)
 
 
 def route_duration_p90_rows(spark: SparkSession, data_dir: str,
-                            period: tuple[int, int] | None = None) -> DataFrame:
-    """Each distinct route-month duration with the route-month's p90."""
-    return marts.route_duration_p90_rows(ModelRun(spark, data_dir).dim_fhv_trips(), period)
+                            period: tuple[int, int] | None = None, facts: str | None = None) -> DataFrame:
+    """Each distinct route-month duration with the route-month's p90; ``facts`` as in ``route_travel_time_p90``."""
+    run = ModelRun(spark, data_dir, facts={"dim_fhv_trips": facts})
+    return marts.route_duration_p90_rows(run.dim_fhv_trips(), period)
 
 
 def nth_slowest_destination(spark: SparkSession, data_dir: str, year: int = 2019, month: int = 11,
-                            n: int = 2, pickup_zones: Sequence[str] | None = None) -> DataFrame:
-    """Drop-off zones whose p90 for-hire time ranks n-th from each pickup zone."""
-    p90 = ModelRun(spark, data_dir).fct_fhv_monthly_zone_traveltime_p90((year, month))
+                            n: int = 2, pickup_zones: Sequence[str] | None = None, facts: str | None = None) -> DataFrame:
+    """Drop-off zones whose p90 for-hire time ranks n-th from each pickup zone; ``facts`` as in ``route_travel_time_p90``."""
+    p90 = ModelRun(spark, data_dir, facts={"dim_fhv_trips": facts}).fct_fhv_monthly_zone_traveltime_p90((year, month))
     return marts.nth_slowest_destination(p90, year, month, n, pickup_zones)
 
 

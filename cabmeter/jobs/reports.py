@@ -7,6 +7,8 @@ tests run it in DuckDB and compare.
 
 from __future__ import annotations
 
+from datetime import date, timedelta
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -491,6 +493,13 @@ def daily_zone_demand(spark: SparkSession, data_dir: str, first: str = "2019-01-
     return demand.daily_zone_demand(zones, pickups[0].unionByName(pickups[1]).unionByName(pickups[2]), first, last)
 
 
+def zone_demand_forecast(spark: SparkSession, data_dir: str, first_day: str = "2020-12-01", days: int = 31) -> DataFrame:
+    """Daily pickups of every zone from ``first_day`` on: what earlier trips let expect, beside what happened."""
+    last = (date.fromisoformat(first_day) + timedelta(days - 1)).isoformat()
+    counts = daily_zone_demand(spark, data_dir, "2019-01-01", last).select("locationid", "day", "total_count")
+    return demand.forecast_demand(counts, first_day)
+
+
 DAILY_ZONE_DEMAND_SQL = """
 WITH p AS (
   SELECT CAST(PULocationID AS VARCHAR) AS id, CAST(timezone('UTC', lpep_pickup_datetime) AS DATE) AS day, 'g' AS s FROM green_trips

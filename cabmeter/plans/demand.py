@@ -42,3 +42,22 @@ def daily_zone_demand(zones: DataFrame, pickups: DataFrame, first: str, last: st
     return rows.select("locationid", "day", *names, "total_count",
                        F.max("total_count").over(days.rangeBetween(-7, -7)).alias("count_week_before"),
                        F.when(F.date_sub("day", 7) >= start, F.avg("total_count").over(week)).alias("mean_previous_week"))
+
+
+def forecast_demand(counts: DataFrame, first_day: str, weeks: int = 8) -> DataFrame:
+    """Expected pickups per zone and day from ``first_day`` on, beside the actual ones.
+
+    The forecast is the zone's mean over the last ``weeks`` weeks times the share
+    that this weekday has in the pickups of all zones in that time.  A zone alone
+    has too few trips to show its own week.
+    """
+    start, weekday = F.lit(first_day).cast("date"), F.weekday("day")
+    recent = counts.where((F.col("day") < start) & (F.col("day") >= F.date_sub(start, 7 * weeks)))
+    level = recent.groupBy("locationid").agg(F.avg("total_count").alias("level"))
+    week = recent.groupBy(weekday.alias("weekday")).agg(F.avg("total_count").alias("typical"))
+    overall = Window.partitionBy(F.lit(0))  # seven rows
+    week = week.select("weekday", F.coalesce(F.try_divide("typical", F.avg("typical").over(overall)), F.lit(1.0)).alias("factor"))
+    rows = counts.where(F.col("day") >= start).withColumn("weekday", weekday)
+    forecast = F.coalesce(F.col("level") * F.col("factor"), F.lit(0.0))
+    return rows.join(level, "locationid", "left").join(week, "weekday", "left").select(
+        "locationid", "day", F.col("total_count").alias("actual_count"), forecast.alias("forecast_count"))

@@ -167,3 +167,16 @@ def test_numbers_are_not_cut_off_and_null_gets_the_mean(spark):
     spread = math.sqrt(sum((x - mean) ** 2 for x in logs) / 2)
     assert [r["features"][fare] for r in encoded] == pytest.approx([(x - mean) / spread for x in logs])
     assert encoded[2]["features"][passengers] == pytest.approx(0)
+
+
+def test_array_members_have_a_slot_each(spark, tmp_path):
+    from pyspark.ml.feature import CountVectorizerModel
+
+    from cabmeter.ml.multihot import fit_multi_hot
+
+    schema = "id int, zones array<string>"
+    fit_multi_hot(spark.createDataFrame([(1, ["b", "a", "b"]), (2, ["c", None]), (3, None)], schema), "zones", "v").save(
+        str(tmp_path / "model"))
+    new = spark.createDataFrame([(1, ["c", "a", "a"]), (2, []), (3, ["new", "b"])], schema)
+    rows = CountVectorizerModel.load(str(tmp_path / "model")).transform(new).orderBy("id").collect()
+    assert [r.v.toArray().tolist() for r in rows] == [[1, 0, 1], [0, 0, 0], [0, 1, 0]]

@@ -6,9 +6,10 @@ from statistics import median
 import pytest
 from pyspark.sql import functions as F
 
-from cabmeter.jobs import conversions, ml, periods
+from cabmeter.jobs import conversions, ml, periods, reports
 from cabmeter.ml import durations
 from cabmeter.operators import layout
+from cabmeter.plans import demand
 from cabmeter.sources.jdbc import read_jdbc_parts, write_jdbc
 from cabmeter.sources.tables import read_table
 
@@ -93,3 +94,21 @@ def test_duration_model_beats_the_median_and_takes_any_input(spark, sf_small, tm
                                 "vendorid int, lpep_pickup_datetime timestamp, pulocationid int, dolocationid int, trip_distance double")
     made = PipelineModel.load(str(tmp_path / "model")).transform(odd).collect()
     assert len(made) == 3 and all(abs(r.predicted_duration) < 1000 for r in made)
+
+
+@pytest.mark.parametrize("folder", ["odd", "sf0.01", "sf0.1"])
+def test_forecast_beats_the_last_same_weekday(spark, data_root, folder):
+    data_dir = f"{data_root}/{folder}"
+    rows = reports.zone_demand_forecast(spark, data_dir).collect()
+    before = {(r.locationid, r.day.weekday()): r.total_count
+              for r in reports.daily_zone_demand(spark, data_dir, "2020-11-24", "2020-11-30").collect()}
+    assert len(rows) == 31 * len({r.locationid for r in rows}) and all(0 <= r.forecast_count < 1e9 for r in rows)
+    naive = sum((before[r.locationid, r.day.weekday()] - r.actual_count) ** 2 for r in rows)
+    assert sum((r.forecast_count - r.actual_count) ** 2 for r in rows) < naive
+
+
+def test_forecast_without_earlier_trips_is_zero(spark):
+    counts = spark.sql("SELECT 1 AS locationid, explode(sequence(DATE'2020-11-20', DATE'2020-12-02')) AS day").withColumn(
+        "total_count", F.when(F.col("day") > "2020-11-30", 9).otherwise(0).cast("long"))
+    got = demand.forecast_demand(counts, "2020-12-01").collect()
+    assert [(r.actual_count, r.forecast_count) for r in got] == [(9, 0.0), (9, 0.0)]

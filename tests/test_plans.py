@@ -45,3 +45,16 @@ def test_year_filtered_marts_prune_fact_partitions(spark, odd_dir):
     facts = models.ModelRun(spark, odd_dir).fact_trips()
     plan = _plan(marts.quarterly_revenue_yoy(facts, (2019, 2020)))
     assert "PartitionFilters: [pickup_year" in plan and "IN (2019,2020)" in plan
+
+
+def test_single_mart_writes_only_itself(spark, odd_dir, monkeypatch):
+    written = []
+    store = models.materialize
+    monkeypatch.setattr(models, "materialize", lambda df, path, *rest: written.append(path) or store(df, path, *rest))
+    facts = models.trip_facts(spark, odd_dir)
+    path = written[-1]
+    del written[:]
+    alone = models.best_worst_quarters(spark, odd_dir)
+    assert [p.rsplit("/", 1)[1] for p in written] == ["fct_taxi_trips_quarterly_revenue_2019_2020"]
+    assert sorted(alone.collect()) == sorted(models.best_worst_quarters(spark, odd_dir, facts=path).collect())
+    assert facts.count() > 0
