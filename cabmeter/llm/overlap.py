@@ -80,17 +80,30 @@ def cells(hashes: np.ndarray, share: Fraction) -> np.ndarray:
     return np.concatenate([hashes[:0], *found])
 
 
+def star_links(a: np.ndarray, b: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """As few links as connect the same nodes: from the smallest of each connected group to every other."""
+    nodes, places = np.unique(np.concatenate([a, b]), return_inverse=True)
+    u, v = places[:len(a)], places[len(a):]
+    label = np.arange(len(nodes))
+    while True:
+        least, new = np.minimum(label[u], label[v]), label.copy()
+        np.minimum.at(new, u, least)
+        np.minimum.at(new, v, least)
+        new = new[new]
+        if (new == label).all():
+            break
+        label = new
+    far = np.flatnonzero(label != np.arange(len(nodes)))
+    return nodes[label[far]], nodes[far]
+
+
 def first_partners(values: np.ndarray, sets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """Distinct cells, the smallest set with each, and links (a, b) from it to the others with that cell."""
+    """Distinct cells, the smallest set with each, and links (a, b) that connect all sets with a common cell."""
     order = np.lexsort((sets, values))
     values, sets = values[order], sets[order]
     new = np.append(True, values[1:] != values[:-1])[:len(values)]
     least = sets[new][np.cumsum(new) - 1]
-    a, b = least[least != sets], sets[least != sets]
-    order = np.lexsort((b, a))
-    a, b = a[order], b[order]
-    other = np.append(True, (a[1:] != a[:-1]) | (b[1:] != b[:-1]))[:len(a)]
-    return values[new], sets[new], a[other], b[other]
+    return values[new], sets[new], *star_links(least[least != sets], sets[least != sets])
 
 
 def _lists(last: np.ndarray, rows: int) -> pa.ListArray:

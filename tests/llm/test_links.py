@@ -111,6 +111,18 @@ def overlapping(texts):
     return {key: (len(sets[key]), group[key]) for key in texts}
 
 
+def test_star_links_keep_what_is_connected():
+    rng = np.random.default_rng(2)
+    for size in (0, 1, 5, 40):
+        a, b = rng.integers(-30, 30, (2, size))
+        group = {n: n for n in [*a.tolist(), *b.tolist()]}
+        for x, y in zip(a.tolist(), b.tolist()):
+            low, high = sorted((group[x], group[y]))
+            group = {n: low if g == high else g for n, g in group.items()}
+        least, other = overlap.star_links(a, b)
+        assert dict(zip(other.tolist(), least.tolist())) == {n: g for n, g in group.items() if n != g}
+
+
 @pytest.mark.parametrize("tile", [4_000_000, 3_000])
 def test_overlap_matches_brute_force(spark, tile):
     rng = random.Random(3)
