@@ -281,7 +281,9 @@ def overlapping_documents(docs: DataFrame, text: str = "text", key: str = "doc_i
     members = classes.join(linked, F.col("id") == F.col("node"), "left").select(
         "id", "key", F.coalesce("component", "id").alias("component"))
     least = stored(members.groupBy("component").agg(F.min("key").alias("component_id")), "least")
-    labels = stored(members.join(least, "component").select("id", "component_id"), "labels")
-    return marked.join(labels, F.col("__set.id") == F.col("id"), "left").select(
-        *[column(c) for c in kept], F.col("__set.size").alias("n_shingles"),
-        F.when(F.col("__set.size") > 0, F.col("component_id")).otherwise(column(key)).alias("component_id"))
+    labels = stored(members.join(least, "component").select(F.col("id").alias("__label"), "component_id"), "labels")
+    # Without the cells, which must not be shuffled again.
+    rows = marked.select(*[column(c) for c in kept], F.col("__set.size").alias("__size"), F.col("__set.id").alias("__id"))
+    return rows.join(labels, F.col("__id") == F.col("__label"), "left").select(
+        *[column(c) for c in kept], F.col("__size").alias("n_shingles"),
+        F.when(F.col("__size") > 0, F.col("component_id")).otherwise(column(key)).alias("component_id"))
