@@ -17,6 +17,7 @@ from cabmeter.llm.rows import column, stored
 
 LARGEST = [int(4 * 1.5**band) for band in range(60)]  # set in each size band
 BITS = 4096  # of the sketch that filters pairs before they are compared
+BROADCAST_ROWS = 500_000
 ODD = 0x9E3779B97F4A7C15
 SETS = "struct<size: long, id: long, cells: array<long>, sets: array<long>, a: array<long>, b: array<long>>"
 LINKS = "a long, b long"
@@ -275,6 +276,8 @@ def overlapping_documents(docs: DataFrame, text: str = "text", key: str = "doc_i
     classes = stored(marked.where("__set.size > 0").groupBy("__set.id", "__set.size").agg(first.alias("first"))
                      .select("id", "size", "first.key", "first.content"), "classes")
     wanted = stored(tiled(classes.join(near, F.col("id") == F.col("node")).drop("node"), tile), "near")
+    if wanted.count() <= BROADCAST_ROWS:  # of about 60 bytes; beyond that, the texts are shuffled once
+        wanted = F.broadcast(wanted)
     texts = docs.select(column(key).alias("own"), content.alias("hash"), column(text).alias("text")).join(
         wanted, F.col("own").eqNullSafe(F.col("key")) & (F.col("hash") == F.col("content")))
     linked = connected_components(similar_sets(texts, words, share))

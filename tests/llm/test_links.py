@@ -124,7 +124,8 @@ def test_star_links_keep_what_is_connected():
 
 
 @pytest.mark.parametrize("tile", [4_000_000, 3_000])
-def test_overlap_matches_brute_force(spark, tile):
+def test_overlap_matches_brute_force(spark, monkeypatch, tile):
+    monkeypatch.setattr(overlap, "BROADCAST_ROWS", tile // 1_000_000)  # both ways to find the texts
     rng = random.Random(3)
     texts = dict(enumerate([None, "", "  ", "a", "A", "a b c d", "a b c d e", "a b\x0bc d e"]))
     passage = [str(rng.randrange(500)) for _ in range(60)]
