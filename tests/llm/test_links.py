@@ -141,6 +141,14 @@ def test_overlap_matches_brute_force(spark, monkeypatch, tile):
     assert got == overlapping(texts)
 
 
+def test_few_rows_pass_the_sieve_besides_the_wanted_ones(spark):
+    rows = spark.range(-50_000, 50_000).selectExpr("id", "xxhash64(id) AS mark")
+    wanted = rows.where("id % 10 = 0")
+    passed = {r.id for r in overlap.sieved(rows, wanted.select("mark")).collect()}
+    assert passed >= {*range(-50_000, 50_000, 10)} and len(passed) < 17_000
+    assert overlap.sieved(rows, wanted.select("mark").limit(0)).count() == 0
+
+
 def test_overlap_of_repeated_and_keyless_rows(spark):
     rows = [(None, "a b c d e f"), (7, "a b c d e f"), (7, "a b c d e f"), (None, "x y"), (None, None)]
     docs = spark.createDataFrame(rows, "doc_id long, text string")
