@@ -6,6 +6,7 @@ import json
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from cabmeter.operators import layout
 from cabmeter.jobs import conversions
 from cabmeter.sources import api, files
 from cabmeter.sources.tables import read_table
@@ -127,3 +128,15 @@ def test_csv_months_to_parquet(spark, tmp_path, odd_dir):
     assert len(list((tmp_path / "pq" / "green" / "year=2019" / "month=10").glob("*.parquet"))) <= 3
     schema = T.StructType(out.schema.fields)
     assert schema["pickup_datetime"].dataType == T.TimestampType()
+
+
+def test_unsorted_writes_need_no_sort_and_keep_all_rows(spark, tmp_path):
+    rows = spark.range(200).selectExpr("id", "id % 9 AS part")
+    setting = "spark.sql.maxConcurrentOutputFileWriters"
+    before = spark.conf.get(setting)
+    with layout.unsorted_writes(spark, folders=4):
+        assert spark.conf.get(setting) == "4"
+        rows.coalesce(1).write.partitionBy("part").parquet(str(tmp_path / "parts"))
+    assert spark.conf.get(setting) == before
+    assert sorted(tuple(r) for r in spark.read.parquet(str(tmp_path / "parts")).select("id", "part").collect()) == [
+        (i, i % 9) for i in range(200)]
