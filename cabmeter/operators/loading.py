@@ -19,6 +19,7 @@ from cabmeter.operators.versions import touched_values, within
 
 KEY = "unique_row_id"
 FILE = "filename"
+KEY_SHARES = 16  # tasks, and so files, that a load can spread one partition over
 
 
 def with_fingerprint(df: DataFrame, cols: Sequence[str], key: str = KEY) -> DataFrame:
@@ -104,18 +105,21 @@ def insert_earliest_unseen(spark: SparkSession, rows: DataFrame, target_path: st
     """Append every row from the earliest file holding its key, unless the target has the key.
 
     The same result as loading the files one by one in name order with
-    ``merge_insert_only``, in one scan of the source: rows that rank first by
-    file name within their key stay, and keys of the target are anti-joined.
-    The rank limit also applies before the shuffle, so later copies are mostly
-    dropped where they are read.  ``partition_col`` must follow from the key's
-    own values, like the pickup month: only the partitions that ``rows`` touch
-    are read.  Returns their values.
+    ``merge_insert_only``, in one scan of the source: keys of the target rank
+    before all files, and rows that rank first within their key stay.
+    ``partition_col`` must follow from the key's own values, like the pickup
+    month: only the partitions that ``rows`` touch are read.  Rows are dealt by
+    it and a share of the keys, so the one shuffle that brings copies together
+    also serves the write.  Returns the values of ``partition_col``.
     """
     touched = touched_values(rows, partition_col)
-    target = spark.read.schema(rows.schema).parquet(target_path).where(within(partition_col, touched)).select(key)
-    first = rows.withColumn("_rank", F.rank().over(Window.partitionBy(key).orderBy(file_col))).where("_rank = 1")
-    kept = first.drop("_rank").join(target, key, "left_anti").select(*rows.columns)
-    kept.hint("rebalance", partition_col).write.mode("append").partitionBy(partition_col).parquet(target_path)
+    target = spark.read.schema(rows.schema).parquet(target_path).where(within(partition_col, touched))
+    held = target.where(F.col(key).isNotNull()).select(key, partition_col)
+    both = rows.withColumn("_held", F.lit(False)).unionByName(held.withColumn("_held", F.lit(True)), allowMissingColumns=True)
+    dealt = both.withColumn("_share", F.pmod(F.xxhash64(key), F.lit(KEY_SHARES))).repartition(partition_col, "_share")
+    copies = Window.partitionBy(partition_col, "_share", key).orderBy(F.desc("_held"), file_col)
+    first = dealt.withColumn("_rank", F.rank().over(copies)).where("_rank = 1 AND NOT _held")
+    first.select(*rows.columns).write.mode("append").partitionBy(partition_col).parquet(target_path)
     return touched
 
 
