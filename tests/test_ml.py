@@ -80,6 +80,12 @@ def test_split_is_stable_and_keeps_copies_together(spark, planted):
     assert 0.1 < share < 0.3
 
 
+def test_explanations_do_not_walk_all_categories_of_a_row(planted, capsys):
+    model = tips.fit_tip_model(planted)
+    tips.explain_predictions(model, planted, planted).explain()
+    assert "zip_with" not in capsys.readouterr().out
+
+
 def test_explanations_add_up(spark, planted):
     model = tips.fit_tip_model(planted)
     out = tips.explain_predictions(model, planted, planted, top_k=7).toPandas()
