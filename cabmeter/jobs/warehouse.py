@@ -51,9 +51,11 @@ def add_trips(spark: SparkSession, trips: Mapping[str, DataFrame], zones: DataFr
         rows = declared_rows(trips[service], SERVICE_SCHEMAS[service])
         months |= {*backfill(spark, rows, f"{folder}/{service}_tripdata", taxi_fingerprint_columns(service), pickup)}
     months = sorted(months, key=str)
-    staged = [stage(_loaded(spark, folder, service, months)) for service, stage in STAGES.items()]
+    # Dealt by month before the zones' names widen the rows.
+    staged = [stage(_loaded(spark, folder, service, months)).withColumn(MONTH, month_of("pickup_datetime"))
+              .hint("rebalance", MONTH).drop(MONTH) for service, stage in STAGES.items()]
     facts = core.trip_facts(*staged, staging.zone_dimension(zones)).withColumn(MONTH, month_of("pickup_datetime"))
-    replace_partitions(facts, f"{folder}/trip_facts", MONTH, months)
+    replace_partitions(facts, f"{folder}/trip_facts", MONTH, months, dealt=True)
     stored = read_versions(spark, f"{folder}/trip_facts", _columns(facts), MONTH)
     revenue = marts.monthly_zone_revenue(stored.where(within(MONTH, months))).withColumn(MONTH, month_of("revenue_month"))
     mart = f"{folder}/monthly_zone_revenue"

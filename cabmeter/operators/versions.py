@@ -45,15 +45,17 @@ def latest_number(spark: SparkSession, path: str) -> int:
     return log.agg(F.max("number")).first()[0] if log is not None else 0
 
 
-def replace_partitions(rows: DataFrame, path: str, col: str, values: Sequence) -> None:
+def replace_partitions(rows: DataFrame, path: str, col: str, values: Sequence, dealt: bool = False) -> None:
     """Make ``rows`` the whole content of the partitions ``values`` of the text column ``col``.
 
-    A listed partition without rows becomes empty; the others stay.
+    A listed partition without rows becomes empty; the others stay.  Rows are
+    shuffled by ``col``, unless they are ``dealt`` by it already.
     """
     spark = rows.sparkSession
     number = latest_number(spark, path) + 1
     version = f"v{number}-{uuid.uuid4().hex[:8]}"
-    (rows.where(within(col, values)).withColumn(VERSION, F.lit(version)).hint("rebalance", col)
+    rows = rows.where(within(col, values)).withColumn(VERSION, F.lit(version))
+    ((rows if dealt else rows.hint("rebalance", col))
      .write.mode("append").partitionBy(VERSION, col).parquet(f"{path}/rows"))
     entries = [(number, version, value) for value in values]
     spark.createDataFrame(entries, "number long, version string, value string").coalesce(1).write.mode("append").parquet(

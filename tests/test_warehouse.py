@@ -80,3 +80,10 @@ def test_failed_replacement_is_not_seen(spark, tmp_path):
     replace_partitions(rows((4, "2020-01")), path, "month", ["2020-01", "2020-02"])
     assert now() == [(3, None), (4, "2020-01")]
     assert now(upto=1) == [(1, "2020-01"), (2, "2020-02"), (3, None)]
+
+
+def test_dealt_rows_replace_partitions_too(spark, tmp_path):
+    path = str(tmp_path / "dealt")
+    rows = spark.createDataFrame([(1, "2020-01"), (2, "2020-02"), (3, "2020-03")], "n int, month string")
+    replace_partitions(rows.repartition("month"), path, "month", ["2020-01", "2020-02"], dealt=True)
+    assert sorted(tuple(r) for r in read_versions(spark, path, "n int", "month").collect()) == [(1, "2020-01"), (2, "2020-02")]
