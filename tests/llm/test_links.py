@@ -29,6 +29,12 @@ def test_galloping_finds_all_common_ends(sizes):
         assert [a[i] for i in left] == [b[i] for i in right] == sorted(set(a) & set(b))
 
 
+def test_galloping_finds_distant_places():
+    values, ends = np.array([*range(20), 5000, 5001, 99_999]), np.append(np.arange(0, 100_000, 3), 10**9)
+    assert alignment.gallop(values, ends).tolist() == [next(i for i, end in enumerate(ends) if end >= v) for v in values]
+    assert alignment.common_ends([], [1, 2]) == alignment.common_ends([1, 2], []) == ([], [])
+
+
 def cut(ids, sizes, ends):
     groups, at = [[]], 0
     for i, size in zip(ids, sizes):
