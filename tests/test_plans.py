@@ -1,6 +1,8 @@
 """Physical plans: broadcast dimension joins, pruned scans, no Python in SQL paths."""
 
 from cabmeter.jobs import models, reports
+from cabmeter.sources.tables import read_table
+from cabmeter.streaming import topics
 
 
 def _plan(df) -> str:
@@ -58,3 +60,9 @@ def test_single_mart_writes_only_itself(spark, odd_dir, monkeypatch):
     assert [p.rsplit("/", 1)[1] for p in written] == ["fct_taxi_trips_quarterly_revenue_2019_2020"]
     assert sorted(alone.collect()) == sorted(models.best_worst_quarters(spark, odd_dir, facts=path).collect())
     assert facts.count() > 0
+
+
+def test_rejected_messages_are_found_with_one_parse(spark, odd_dir):
+    rejected = topics.rejected_trips(read_table(spark, odd_dir, "trip_topic"))
+    condition = rejected._jdf.queryExecution().optimizedPlan().toString().split("Filter ", 1)[1].split("\n", 1)[0]
+    assert condition.count("parseJson") == 1
