@@ -11,7 +11,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
 
 from cabmeter.functions.columns import row_fingerprint
@@ -112,15 +112,19 @@ def insert_earliest_unseen(spark: SparkSession, rows: DataFrame, target_path: st
     it and a share of the keys, so the one shuffle that brings copies together
     also serves the write.  Returns the values of ``partition_col``.
     """
-    touched = touched_values(rows, partition_col)
-    target = spark.read.schema(rows.schema).parquet(target_path).where(within(partition_col, touched))
-    held = target.where(F.col(key).isNotNull()).select(key, partition_col)
+    target = spark.read.schema(rows.schema).parquet(target_path)
+    new = target.isEmpty()
+    touched = [] if new else touched_values(rows, partition_col)
+    held = target.where(within(partition_col, touched)).where(F.col(key).isNotNull()).select(key, partition_col)
     both = rows.withColumn("_held", F.lit(False)).unionByName(held.withColumn("_held", F.lit(True)), allowMissingColumns=True)
     dealt = both.withColumn("_share", F.pmod(F.xxhash64(key), F.lit(KEY_SHARES))).repartition(partition_col, "_share")
     copies = Window.partitionBy(partition_col, "_share", key).orderBy(F.desc("_held"), file_col)
-    first = dealt.withColumn("_rank", F.rank().over(copies)).where("_rank = 1 AND NOT _held")
-    first.select(*rows.columns).write.mode("append").partitionBy(partition_col).parquet(target_path)
-    return touched
+    first = dealt.withColumn("_rank", F.rank().over(copies)).where("_rank = 1 AND NOT _held").select(*rows.columns)
+    written = Observation()
+    if new:  # every value gets a row, so the write shows them all and the source needs no scan for them
+        first = first.observe(written, F.collect_set(F.struct(partition_col)).alias("touched"))
+    first.write.mode("append").partitionBy(partition_col).parquet(target_path)
+    return [value[0] for value in written.get["touched"]] if new else touched
 
 
 # Descriptions of the columns the loads add to every target table.

@@ -6,6 +6,7 @@ import duckdb
 from pyspark.sql import functions as F
 
 from cabmeter.jobs import loads
+from cabmeter.operators import loading
 from cabmeter.schemas import SERVICE_SCHEMAS, SERVICE_TIMES
 from cabmeter.session import run_folder
 from cabmeter.sources.tables import read_table
@@ -151,3 +152,24 @@ def test_failing_records_match_the_report(spark, odd_dir):
     counts = {(r["model"], r["test_name"]): r["count"] for r in stored.groupBy("model", "test_name").count().collect()}
     report = {(r["model"], r["test_name"]): r["failures"] for r in models.staging_data_tests(spark, odd_dir).collect()}
     assert counts == {test: n for test, n in report.items() if n}
+
+
+def test_first_load_finds_its_months_without_a_scan_of_their_own(spark, tmp_path, monkeypatch):
+    scans, find = [], loading.touched_values
+    monkeypatch.setattr(loading, "touched_values", lambda rows, col: scans.append(col) or find(rows, col))
+    # Made-up trips: one sent again in a later file, one without a month, two without a key.
+    rows = spark.createDataFrame([("a", "1.csv", "2020-01"), ("a", "2.csv", "2020-01"), ("b", "2.csv", None),
+                                  (None, "2.csv", "2020-03"), (None, "2.csv", "2020-03")],
+                                 "unique_row_id string, filename string, pickup_month string")
+    path = str(tmp_path / "target")
+    loading.ensure_table(spark, path, rows, ["pickup_month"])
+
+    def load(batch):
+        months = loading.insert_earliest_unseen(spark, batch, path, "pickup_month")
+        kept = spark.read.schema(rows.schema).parquet(path).select("unique_row_id", "filename").collect()
+        return sorted(months, key=str), sorted(map(tuple, kept), key=str)
+
+    assert load(rows.limit(0)) == ([], [])
+    first = (["2020-01", "2020-03", None], [("a", "1.csv"), ("b", "2.csv"), (None, "2.csv"), (None, "2.csv")])
+    assert load(rows) == first and not scans
+    assert load(rows.where("unique_row_id IS NOT NULL")) == (["2020-01", None], first[1]) and len(scans) == 1
