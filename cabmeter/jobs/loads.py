@@ -96,17 +96,17 @@ def monthly_trip_load(spark: SparkSession, data_dir: str, service: str = "green"
 
 
 def backfill(spark: SparkSession, rows: DataFrame, target_path: str, key_cols: Sequence[str],
-             pickup: str) -> list[str | None]:
+             pickup: str, months: Sequence[str | None] | None = None) -> list[str | None]:
     """Load many monthly files in one scan, as if loaded month by month in order.
 
     A row enters when no earlier file (by file name, i.e. month) holds its
     fingerprint: every copy from the earliest file is kept, later copies
     are dropped, and keys already in the target are skipped.  Returns the
-    pickup months of the rows.
+    pickup months of the rows; pass them as ``months`` to load the same rows again.
     """
     prepared = _prepare(rows, key_cols, pickup)
     ensure_table(spark, target_path, prepared, [PARTITION])
-    return insert_earliest_unseen(spark, prepared, target_path, PARTITION)
+    return insert_earliest_unseen(spark, prepared, target_path, PARTITION, touched=months)
 
 
 def _backfill_targets(spark: SparkSession, data_dir: str, services: Sequence[str], start: str | None,
@@ -119,10 +119,10 @@ def _backfill_targets(spark: SparkSession, data_dir: str, services: Sequence[str
             files = [month_file(service, m) for m in months_between(start, end)]
             raw = raw.where(F.col("source_file").isin(files))
         rows = declared_rows(raw, SERVICE_SCHEMAS[service])
-        targets[service] = f"{folder}/{service}_tripdata"
+        targets[service], months = f"{folder}/{service}_tripdata", None
         for _ in range(runs):
-            backfill(spark, rows, targets[service], taxi_fingerprint_columns(service),
-                     SERVICE_TIMES[service][0])
+            months = backfill(spark, rows, targets[service], taxi_fingerprint_columns(service),
+                              SERVICE_TIMES[service][0], months)
     return targets
 
 

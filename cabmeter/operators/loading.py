@@ -101,7 +101,7 @@ def materialize_as(df: DataFrame, name: str, kind: str, folder: str | None = Non
 
 
 def insert_earliest_unseen(spark: SparkSession, rows: DataFrame, target_path: str, partition_col: str,
-                           key: str = KEY, file_col: str = FILE) -> list:
+                           key: str = KEY, file_col: str = FILE, touched: Sequence | None = None) -> list:
     """Append every row from the earliest file holding its key, unless the target has the key.
 
     The same result as loading the files one by one in name order with
@@ -110,11 +110,13 @@ def insert_earliest_unseen(spark: SparkSession, rows: DataFrame, target_path: st
     ``partition_col`` must follow from the key's own values, like the pickup
     month: only the partitions that ``rows`` touch are read.  Rows are dealt by
     it and a share of the keys, so the one shuffle that brings copies together
-    also serves the write.  Returns the values of ``partition_col``.
+    also serves the write.  Returns the values of ``partition_col``; a caller
+    that loads the same rows again can pass them as ``touched``.
     """
     target = spark.read.schema(rows.schema).parquet(target_path)
-    new = target.isEmpty()
-    touched = [] if new else touched_values(rows, partition_col)
+    new = touched is None and target.isEmpty()
+    if touched is None:
+        touched = [] if new else touched_values(rows, partition_col)
     held = target.where(within(partition_col, touched)).where(F.col(key).isNotNull()).select(key, partition_col)
     both = rows.withColumn("_held", F.lit(False)).unionByName(held.withColumn("_held", F.lit(True)), allowMissingColumns=True)
     dealt = both.withColumn("_share", F.pmod(F.xxhash64(key), F.lit(KEY_SHARES))).repartition(partition_col, "_share")

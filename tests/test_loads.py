@@ -173,3 +173,13 @@ def test_first_load_finds_its_months_without_a_scan_of_their_own(spark, tmp_path
     first = (["2020-01", "2020-03", None], [("a", "1.csv"), ("b", "2.csv"), (None, "2.csv"), (None, "2.csv")])
     assert load(rows) == first and not scans
     assert load(rows.where("unique_row_id IS NOT NULL")) == (["2020-01", None], first[1]) and len(scans) == 1
+
+
+def test_repeated_backfill_does_not_look_for_its_months_again(spark, odd_dir, monkeypatch):
+    scans, find = [], loading.touched_values
+    monkeypatch.setattr(loading, "touched_values", lambda rows, col: scans.append(col) or find(rows, col))
+    folder = run_folder(spark, "test_repeated_backfill")
+    kept = [spark.read.parquet(loads._backfill_targets(spark, odd_dir, ["green"], None, None, f"{folder}/{runs}", runs)["green"])
+            for runs in (1, 2)]
+    assert not scans
+    assert kept[0].count() == kept[1].count() > 0 and kept[0].exceptAll(kept[1]).isEmpty()
